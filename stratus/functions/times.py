@@ -56,11 +56,15 @@ def parse_instant_text(text: Column) -> Column:
     """Epoch seconds if the text is all digits, else ISO-8601 date-time.
 
     ``T`` or a space may separate date and time, seconds are optional, a
-    missing zone means UTC and offsets are converted.  Anything else is null.
+    missing zone means UTC and offsets (``Z``, ``+hh``, ``+hhmm``,
+    ``+hh:mm``) are converted.  Anything else is null.
     """
     t = F.trim(text)
-    epoch = F.when(t.rlike(r"^\d+$"), F.timestamp_seconds(t.try_cast("long")))
-    with_zone = F.when(t.rlike(ZONE_SUFFIX), t).otherwise(F.concat(t, F.lit("Z")))
+    epoch = F.when(t.rlike(r"^\d{1,12}$"), F.timestamp_seconds(t.try_cast("long")))
+    with_seconds = F.regexp_replace(t, r"^(\d{4}-\d{2}-\d{2}[T ]\d{1,2}:\d{2})(?!:\d)", "$1:00")
+    offset = F.regexp_replace(F.regexp_replace(with_seconds, r"([+-]\d{2})(\d{2})$", "$1:$2"),
+                              r"([+-]\d{2})$", "$1:00")
+    with_zone = F.when(offset.rlike(ZONE_SUFFIX), offset).otherwise(F.concat(offset, F.lit("Z")))
     iso = F.when(t.rlike(r"^\d{4}-\d{2}-\d{2}[T ]\d{1,2}:\d{2}"), with_zone.try_cast("timestamp"))
     return F.coalesce(epoch, iso)
 
