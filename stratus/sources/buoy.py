@@ -31,8 +31,12 @@ MISSING_MARKERS = {
 # Wind columns reported by both modes; the standard file's value wins.
 SHARED_WIND = ["WDIR", "WSPD", "GST"]
 RECORD_COLUMNS = ["station_id", "time_utc"] + BUOY_MEASURES + ["GTIME"]
-LINE_ORDER = [F.col("landed_at").desc_nulls_last(), F.col("file_path").desc_nulls_last(),
-              F.col("line_no").desc_nulls_last()]
+
+
+def line_order() -> list[Column]:
+    """Latest landing first, then the greatest path and line number."""
+    return [F.col("landed_at").desc_nulls_last(), F.col("file_path").desc_nulls_last(),
+            F.col("line_no").desc_nulls_last()]
 
 
 def _split(line: Column) -> Column:
@@ -109,7 +113,7 @@ def parse_buoy_lines(lines: DataFrame) -> DataFrame:
     typed = typed_lines(lines, file_headers(lines))
     typed = typed.filter(F.col("time_utc").isNotNull() & (F.col("station_id") != ""))
     clustered = typed.repartition("station_id", "time_utc")
-    w = Window.partitionBy("station_id", "time_utc", "mode").orderBy(*LINE_ORDER)
+    w = Window.partitionBy("station_id", "time_utc", "mode").orderBy(*line_order())
     best = clustered.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") == 1)
     std, cw = F.col("mode") == "stdmet", F.col("mode") == "cwind"
     aggs = []
