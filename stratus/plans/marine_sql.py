@@ -114,10 +114,13 @@ SELECT 'BUOY' AS source, station_id, time_utc, ATMP AS temp_c, DEWP AS dewpoint_
 FROM records WHERE time_utc >= {_SINCE}"""
 
 
+def _magnus(x: str) -> str:
+    return f"(17.625 * ({x}) / (243.04 + ({x})))"
+
+
 def _rh(t: str, td: str) -> str:
-    g = lambda x: f"(17.625 * ({x}) / (243.04 + ({x})))"
     return (f"CASE WHEN ({t}) IS NOT NULL AND ({td}) IS NOT NULL THEN "
-            f"least(100.0, greatest(0.0, 100.0 * exp({g(td)}) / exp({g(t)}))) END")
+            f"least(100.0, greatest(0.0, 100.0 * exp({_magnus(td)}) / exp({_magnus(t)}))) END")
 
 
 DERIVE_HUMIDITY_SQL = "WITH " + BUOY_RECORDS_CTE + "," + METAR_CTE + f"""
