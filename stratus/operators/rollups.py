@@ -77,10 +77,11 @@ def rollup_daily(raw: DataFrame) -> DataFrame:
 
 
 # Older rollup of normalised flat observations (temp, humidity, wind_speed,
-# precipRate): mean, min and max of the first three, sum of the rate.
+# precipRate): mean, min and max of the first three, sum of the rate (0 when
+# every rate is missing).
 BASIC_MEASURES = [
     (f"{c}_{fn}", fn, c) for c in ("temp", "humidity", "wind_speed") for fn in ("mean", "min", "max")
-] + [("precipRate_sum", "sum", "precipRate")]
+] + [("precipRate_sum", "sum0", "precipRate")]
 
 
 def rollup_basic(obs: DataFrame, grain: str = "hourly") -> DataFrame:
@@ -95,7 +96,7 @@ def rollup_basic(obs: DataFrame, grain: str = "hourly") -> DataFrame:
         bucket, name = F.to_date("local_time"), "date"
     else:
         raise ValueError(f"unknown grain {grain!r}; use 'hourly' or 'daily'")
-    funcs = {"mean": F.avg, "min": F.min, "max": F.max, "sum": F.sum}
+    funcs = {"mean": F.avg, "min": F.min, "max": F.max, "sum0": _FUNCS["sum0"]}
     keyed = obs.filter(F.col("station_id").isNotNull() & F.col("local_time").isNotNull())
     return keyed.groupBy("station_id", bucket.alias(name)).agg(
         *[funcs[fn](F.col(src)).cast("double").alias(out) for out, fn, src in BASIC_MEASURES])

@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from stratus.functions.units import nan_to_null
-from stratus.schemas import (CORRUPT_COLUMN, HISTORY_PAYLOAD, JSON_OPTIONS, RAW_COLUMNS, RAW_FIELDS,
-                             RAW_KEY)
+from stratus.schemas import (CORRUPT_COLUMN, DAY_FILE_FIELDS, HISTORY_PAYLOAD, JSON_OPTIONS, RAW_COLUMNS,
+                             RAW_FIELDS, RAW_KEY)
 
 WITH_OBSERVATIONS, EMPTY, ERROR_BODY, UNPARSEABLE = "with_observations", "empty", "error_body", "unparseable"
 FILE_ORDER = ["landed_at", "file_path", "file_id", "pos"]
@@ -123,3 +123,17 @@ def file_status_counts(files: DataFrame) -> DataFrame:
     parsed = parse_landed_files(files.select("body"))
     return parsed.agg(*[F.count_if(F.col("status") == s).alias(s)
                         for s in (WITH_OBSERVATIONS, EMPTY, ERROR_BODY, UNPARSEABLE)])
+
+
+def day_file_rows(files: DataFrame) -> DataFrame:
+    """History elements in the 14-column one-day layout, one row per (station_id, local_time).
+
+    Elements without a station, a local time or an ``imperial`` object are
+    skipped; the earliest-landed copy of a key wins.
+    """
+    parsed = parse_landed_files(files.select("file_id", "file_path", "landed_at", "body"))
+    exploded = explode_observations(parsed, ["file_id", "file_path", "landed_at"])
+    exploded = exploded.filter(F.col("obs.imperial").isNotNull())
+    rows = exploded.select("file_id", "file_path", "landed_at", F.col("pos").cast("int").alias("pos"),
+                           *project_mapping("obs", DAY_FILE_FIELDS))
+    return first_landed(rows, ["station_id", "local_time"]).select(*[n for _, n, _ in DAY_FILE_FIELDS])

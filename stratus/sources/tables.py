@@ -27,8 +27,19 @@ def read_location(spark: SparkSession, location: str) -> DataFrame | None:
         raise
 
 
+def clustered_for_write(df: DataFrame, partition_by: list[str]) -> DataFrame:
+    """Group rows by their output partition so each partition gets few files.
+
+    The ``rebalance`` hint lets adaptive execution split a partition that is
+    much larger than the rest, so a hot day does not end up in one task.
+    """
+    return df.hint("rebalance", *partition_by)
+
+
 def append_table(df: DataFrame, location: str, partition_by: list[str] | None = None) -> None:
     """Append rows with no key check."""
+    if partition_by:
+        df = clustered_for_write(df, partition_by)
     writer = df.write.mode("append")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
@@ -37,7 +48,7 @@ def append_table(df: DataFrame, location: str, partition_by: list[str] | None =
 
 def overwrite_partitions(df: DataFrame, location: str, partition_by: list[str]) -> None:
     """Replace only the partitions that ``df`` has rows for."""
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    (clustered_for_write(df, partition_by).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
        .partitionBy(*partition_by).parquet(location))
 
 
