@@ -102,19 +102,17 @@ def typed_lines(lines: DataFrame, headers: DataFrame) -> DataFrame:
     )
 
 
-def parse_buoy_lines(lines: DataFrame) -> DataFrame:
-    """Typed buoy records: one row per (station_id, time_utc), both modes combined.
-
-    Per station, mode and time the latest-landed line wins (then the
-    greatest path and line number).  The rows are shuffled once by
-    (station_id, time_utc); the per-mode choice and the combination of
-    modes both run inside that partitioning.
-    """
-    typed = typed_lines(lines, file_headers(lines))
-    typed = typed.filter(F.col("time_utc").isNotNull() & (F.col("station_id") != ""))
+def best_mode_rows(typed: DataFrame) -> DataFrame:
+    """Per (station_id, mode, time_utc) the winning line: latest landed, then greatest path and line."""
+    typed = typed.filter(F.col("time_utc").isNotNull() & (F.col("station_id") != "")
+                         & F.col("mode").isin("stdmet", "cwind"))
     clustered = typed.repartition("station_id", "time_utc")
     w = Window.partitionBy("station_id", "time_utc", "mode").orderBy(*line_order())
-    best = clustered.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") == 1)
+    return clustered.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") == 1).drop("_rn")
+
+
+def combine_modes(best: DataFrame) -> DataFrame:
+    """One record per (station_id, time_utc): standard-file values, continuous-wind fallback for wind."""
     std, cw = F.col("mode") == "stdmet", F.col("mode") == "cwind"
     aggs = []
     for m in BUOY_MEASURES:
@@ -126,3 +124,14 @@ def parse_buoy_lines(lines: DataFrame) -> DataFrame:
             aggs.append(F.max(F.when(std, F.col(m))).alias(m))
     aggs.append(F.max(F.when(cw, F.col("GTIME"))).alias("GTIME"))
     return best.groupBy("station_id", "time_utc").agg(*aggs).select(*RECORD_COLUMNS)
+
+
+def parse_buoy_lines(lines: DataFrame) -> DataFrame:
+    """Typed buoy records: one row per (station_id, time_utc), both modes combined.
+
+    Per station, mode and time the latest-landed line wins (then the
+    greatest path and line number).  The rows are shuffled once by
+    (station_id, time_utc); the per-mode choice and the combination of
+    modes both run inside that partitioning.
+    """
+    return combine_modes(best_mode_rows(typed_lines(lines, file_headers(lines))))
