@@ -49,7 +49,10 @@ def read_station_days(spark: SparkSession, root: str, stations: list[str], as_of
     path = F.col("_metadata.file_path")
     df = df.withColumn("station_id", F.regexp_extract(path, PATH_PATTERN, 1)) \
            .withColumn("file_date", F.to_date(F.regexp_extract(path, PATH_PATTERN, 2), "yyyyMMdd"))
-    return df.filter(F.col("_corrupt_record").isNull()).drop("_corrupt_record")
+    # Referencing the data columns keeps them in the scan even when a caller only
+    # counts rows; Spark rejects scans that would read the corrupt-record column alone.
+    data = F.struct(*[F.col(f"`{f.name}`") for f in FLAT_DAY_SCHEMA.fields if f.name != "_corrupt_record"])
+    return df.filter(F.col("_corrupt_record").isNull() & data.isNotNull()).drop("_corrupt_record")
 
 
 def normalize_flat_obs(df: DataFrame) -> DataFrame:
