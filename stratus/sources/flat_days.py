@@ -19,7 +19,7 @@ from stratus.functions.units import nan_to_null
 FLAT_DAY_SCHEMA = T.StructType([
     T.StructField("obsTimeLocal", T.StringType()), T.StructField("humidity", T.DoubleType()),
     T.StructField("imperial.temp", T.DoubleType()), T.StructField("imperial.windSpeed", T.DoubleType()),
-    T.StructField("imperial.precipRate", T.DoubleType()), T.StructField("_corrupt_record", T.StringType()),
+    T.StructField("imperial.precipRate", T.DoubleType()),
 ])
 FLAT_COLUMNS = ["station_id", "local_time", "temp", "humidity", "wind_speed", "precipRate"]
 PATH_PATTERN = r"/([^/]+)/(\d{8})\.json$"
@@ -37,22 +37,19 @@ def read_station_days(spark: SparkSession, root: str, stations: list[str], as_of
     empty = spark.createDataFrame([], FLAT_DAY_SCHEMA).withColumn("station_id", F.lit(None).cast("string")) \
         .withColumn("file_date", F.lit(None).cast("date"))
     if not stations:
-        return empty.drop("_corrupt_record")
+        return empty
     try:
-        df = (spark.read.schema(FLAT_DAY_SCHEMA).option("multiLine", "true").option("mode", "PERMISSIVE")
+        df = (spark.read.schema(FLAT_DAY_SCHEMA).option("multiLine", "true").option("mode", "DROPMALFORMED")
                    .option("ignoreCorruptFiles", "true").option("ignoreMissingFiles", "true")
                    .json(day_file_glob(root, stations, as_of, days)))
     except AnalysisException as err:
         if "PATH_NOT_FOUND" in str(err):
-            return empty.drop("_corrupt_record")
+            return empty
         raise
     path = F.col("_metadata.file_path")
     df = df.withColumn("station_id", F.regexp_extract(path, PATH_PATTERN, 1)) \
            .withColumn("file_date", F.to_date(F.regexp_extract(path, PATH_PATTERN, 2), "yyyyMMdd"))
-    # Referencing the data columns keeps them in the scan even when a caller only
-    # counts rows; Spark rejects scans that would read the corrupt-record column alone.
-    data = F.struct(*[F.col(f"`{f.name}`") for f in FLAT_DAY_SCHEMA.fields if f.name != "_corrupt_record"])
-    return df.filter(F.col("_corrupt_record").isNull() & data.isNotNull()).drop("_corrupt_record")
+    return df
 
 
 def normalize_flat_obs(df: DataFrame) -> DataFrame:
