@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from stratus.functions.times import utc_date
 from stratus.operators.sequence import fill_forward
+from stratus.session import cut_lineage
 
 RIDGE = 1e-6
 
@@ -57,6 +58,8 @@ def forecast_air_temp(records: DataFrame, cutoff: str, lead_minutes: int = 60) -
     c = F.lit(cutoff).cast("timestamp")
     feats = asof_features(records, lead_minutes).filter(F.col("p0").isNotNull()) \
         .withColumn("hod", F.floor(F.pmod(F.unix_seconds("time_utc"), F.lit(86400)) / 3600).cast("int"))
+    # The features feed both the fit and the predictions; materialise them once.
+    feats = cut_lineage(feats)
     train = feats.filter(F.col("time_utc") < c)
     clim = train.groupBy("station_id", "hod").agg(F.avg(F.col("y") - F.col("p0")).alias("clim"))
     with_clim = feats.join(clim, ["station_id", "hod"], "left").withColumn("clim", F.coalesce("clim", F.lit(0.0)))
