@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from stratus.functions.moisture import relative_humidity
 from stratus.functions.times import instant_literal, seconds_past_hour
 from stratus.functions.units import c_to_f, hpa_to_inhg, mps_to_mph
-from stratus.operators.serving import station_frame
+from stratus.operators.serving import filter_stations, station_frame
 from stratus.schemas import BUOY_AIR, BUOY_WATER
 
 BUOY_SI_COLUMNS = ["source", "station_id", "time_utc", "temp_c", "dewpoint_c", "wind_mps", "gust_mps",
@@ -29,14 +29,22 @@ def buoy_si(records: DataFrame) -> DataFrame:
         F.col("GST").alias("gust_mps"), F.col("PRES").alias("pressure_hpa"), F.col("WTMP").alias("sea_temp_c"))
 
 
-def normalize_buoy(records: DataFrame, as_of: str, hours: int = 6, stations: list[str] | None = None) -> DataFrame:
-    """Buoy records in SI names with ``time_utc >= as_of - hours`` (no upper bound)."""
+def normalize_buoy(records: DataFrame, as_of: str, hours: int = 6, stations=None) -> DataFrame:
+    """Buoy records in SI names with ``time_utc >= as_of - hours`` (no upper bound).
+
+    ``stations`` (a list, or a DataFrame with ``station_id``) limits the rows
+    to those stations; a DataFrame is applied as a semi join.
+    """
     rows = records.filter(F.col("time_utc") >= _since(as_of, hours))
     if stations is not None:
-        rows = rows.filter(F.col("station_id").isin(list(stations)))
+        rows = filter_stations(rows, stations)
     return buoy_si(rows)
 
 
+def _upper_ids(spark: SparkSession, stations) -> DataFrame:
+    return station_frame(spark, stations).select(F.upper("station_id").alias("station_id")).distinct()
+
+
 def with_humidity(df: DataFrame) -> DataFrame:
     return df.withColumn("humidity", relative_humidity(F.col("temp_c"), F.col("dewpoint_c")))
 
@@ -83,17 +91,22 @@ def station_window_summary(spark: SparkSession, obs: DataFrame, listed: DataFram
         F.lit(units).alias("units"))
 
 
-def marine_airport_summary(spark: SparkSession, buoy_records: DataFrame, metar: DataFrame, buoys: list[str],
-                           airports: list[str], hours: int, as_of: str, units: str = "us") -> DataFrame:
-    """Station-window summaries for buoys and airports together, tagged by source."""
-    buoy_rows = normalize_buoy(buoy_records, as_of, hours, buoys)
-    metar_rows = (metar.filter(F.col("station_id").isin([a.upper() for a in airports])
-                               & (F.col("time_utc") >= _since(as_of, hours)))
-                       .withColumn("sea_temp_c", F.lit(None).cast("double")))
+def marine_airport_summary(spark: SparkSession, buoy_records: DataFrame, metar: DataFrame, buoys,
+                           airports, hours: int, as_of: str, units: str = "us") -> DataFrame:
+    """Station-window summaries for buoys and airports together, tagged by source.
+
+    ``buoys`` and ``airports`` are lists or DataFrames with ``station_id``
+    (airport codes are matched upper-cased); they are joined, never
+    gathered to the driver, so the station lists may be of any size.
+    """
+    buoy_ids = station_frame(spark, buoys)
+    airport_ids = _upper_ids(spark, airports)
+    buoy_rows = normalize_buoy(buoy_records, as_of, hours, buoy_ids)
+    metar_rows = (filter_stations(metar.filter(F.col("time_utc") >= _since(as_of, hours)), airport_ids)
+                  .withColumn("sea_temp_c", F.lit(None).cast("double")))
     obs = buoy_rows.unionByName(metar_rows.select(*BUOY_SI_COLUMNS))
-    listed = (station_frame(spark, buoys).select(F.lit("BUOY").alias("source"), "station_id")
-              .unionByName(station_frame(spark, [a.upper() for a in airports])
-                           .select(F.lit("METAR").alias("source"), "station_id")))
+    listed = (buoy_ids.select(F.lit("BUOY").alias("source"), "station_id")
+              .unionByName(airport_ids.select(F.lit("METAR").alias("source"), "station_id")))
     return station_window_summary(spark, obs, listed, hours, units)
 
 
@@ -123,7 +136,7 @@ def near_minute(df: DataFrame, minute: int, tolerance_minutes: int) -> DataFrame
     return df.filter(s.between(minute * 60 - tolerance_minutes * 60, minute * 60 + tolerance_minutes * 60))
 
 
-def coverage_report(spark: SparkSession, records: DataFrame, stations: list[str]) -> DataFrame:
+def coverage_report(spark: SparkSession, records: DataFrame, stations) -> DataFrame:
     """Air columns over all records beside ocean columns near minute 10 (within 3 minutes)."""
     listed = station_frame(spark, stations)
     rows = records.join(listed, "station_id", "left_semi")

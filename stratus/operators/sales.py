@@ -12,10 +12,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stratus.functions.times import utc_date
+from stratus.session import cut_lineage
 
 MONEY = "decimal(38,2)"
 SALE_ORDER = ["sale_timestamp", "sales_rep", "region", "product_type", "units_sold", "unit_price"]
-SECONDS_PER_BUCKET = 3600
 
 
 def rounded_ratio(sum_name: str, count_name: str) -> Column:
@@ -98,24 +98,33 @@ TOP_REPS_LABELS = {"sales_rep": "Sales Rep", "num_sales": "# Sales", "total_unit
                    "total_sales": "Revenue"}
 
 
-def append_orders(target: DataFrame, batch: DataFrame) -> DataFrame:
+def append_orders(target: DataFrame, batch: DataFrame, ranges: int | None = None) -> DataFrame:
     """New sales rows with consecutive ids after the target's maximum.
 
     Ids follow ``SALE_ORDER``; identical rows each get an id.  Numbering is
-    distributed: rows are numbered inside hour buckets, and each bucket's
-    offset is a running sum over the (small) table of bucket counts.
+    distributed and holds up when one hour or one set of identical rows
+    carries much of the batch: rows are range-partitioned on the sale order
+    with a random tie-breaker (so copies spread over ranges), numbered inside
+    their range, and each range's offset is a running sum over the table of
+    range counts, which also carries the target's maximum id.  That table has
+    at most ``ranges + 1`` rows, so it is broadcast.
     """
-    start = target.agg(F.coalesce(F.max("order_id"), F.lit(0)).cast("long").alias("m"))
-    rows = batch.select(*SALE_ORDER).withColumn(
-        "_bucket", F.floor(F.unix_seconds("sale_timestamp") / SECONDS_PER_BUCKET))
-    counts = rows.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_n"))
-    offsets = counts.select("_bucket", (F.sum("_n").over(Window.orderBy("_bucket")) - F.col("_n"))
-                            .alias("_offset"))
-    numbered = rows.withColumn("_rn", F.row_number().over(
-        Window.partitionBy("_bucket").orderBy(*[F.col(c).asc_nulls_first() for c in SALE_ORDER])))
-    out = numbered.join(offsets, "_bucket").crossJoin(F.broadcast(start))
+    spark = batch.sparkSession
+    n = ranges or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    order = [F.col(c).asc_nulls_first() for c in SALE_ORDER] + [F.col("_tie").asc()]
+    # Materialised once: the tie-breaker is random, and the counts and the
+    # numbering must see the same range of every row.
+    ranged = cut_lineage(batch.select(*SALE_ORDER).withColumn("_tie", F.rand(17))
+                              .repartitionByRange(n, *order).withColumn("_range", F.spark_partition_id()))
+    counts = ranged.groupBy("_range").agg(F.count(F.lit(1)).cast("long").alias("_n"))
+    start = target.agg(F.coalesce(F.max("order_id"), F.lit(0)).cast("long").alias("_n")) \
+        .select(F.lit(-1).alias("_range"), "_n")
+    offsets = counts.unionByName(start).select(
+        "_range", (F.sum("_n").over(Window.orderBy("_range")) - F.col("_n")).alias("_offset"))
+    numbered = ranged.withColumn("_rn", F.row_number().over(Window.partitionBy("_range").orderBy(*order)))
+    out = numbered.join(F.broadcast(offsets), "_range")
     return out.select(
-        (F.col("m") + F.col("_offset") + F.col("_rn")).cast("long").alias("order_id"),
+        (F.col("_offset") + F.col("_rn")).cast("long").alias("order_id"),
         "sale_timestamp", utc_date(F.col("sale_timestamp")).alias("sale_date"),
         "sales_rep", "region", "product_type", F.col("units_sold").cast("long").alias("units_sold"),
         F.col("unit_price").cast("decimal(18,2)").alias("unit_price"),

@@ -26,12 +26,11 @@ def metar_rows(spark: SparkSession, root: str, stations: list[str] | None = None
     return metar.normalize_metar(read_table(spark, root, "metar_reports"), stations)
 
 
-def registry_ids(spark: SparkSession, root: str, kind: str, provider: str) -> list[str]:
-    """Provider ids of one kind of registry entry (a small dimension), sorted."""
+def registry_ids(spark: SparkSession, root: str, kind: str, provider: str) -> DataFrame:
+    """Distinct provider ids (``station_id``) of one kind of registry entry."""
     reg = read_table(spark, root, "station_registry", ["kind", "ids"])
-    rows = (reg.filter(F.col("kind") == kind).select(F.col("ids").getItem(provider).alias("id"))
-               .filter(F.col("id").isNotNull() & (F.col("id") != "")).distinct().collect())
-    return sorted(r.id for r in rows)
+    return (reg.filter(F.col("kind") == kind).select(F.col("ids").getItem(provider).alias("station_id"))
+               .filter(F.col("station_id").isNotNull() & (F.col("station_id") != "")).distinct())
 
 
 def parse_buoy_text(spark: SparkSession, root: str) -> DataFrame:

@@ -84,8 +84,10 @@ def typed_lines(lines: DataFrame, headers: DataFrame) -> DataFrame:
     Adds mode, station_id, time_utc (null for impossible dates) and every
     measure; missing markers and ``MM`` become null.
     """
-    rows = data_lines(lines).join(headers, "file_path")
-    values = _split(F.col("line"))
+    # Split each line once: the positional lookups sit inside conditional
+    # branches, where Spark would not share a repeated split between columns.
+    rows = data_lines(lines).join(headers, "file_path").withColumn("_values", _split(F.col("line")))
+    values = F.col("_values")
     parts = {p: _value(values, F.col(f"_p_{p}")).try_cast("int") for p in TIME_PARTS}
     year = full_year(parts["year"])
     t = utc_timestamp_from_parts(year, parts["month"], parts["day"], F.coalesce(parts["hour"], F.lit(0)),

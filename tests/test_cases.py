@@ -1,6 +1,7 @@
 """Hand-checked cases on small rows built here (all values are made up for the tests)."""
 
 import datetime as dt
+import decimal
 import json
 import math
 
@@ -270,3 +271,20 @@ def test_marine_summary_in_us_units(spark):
     assert math.isclose(r.sea_temp_avg, 86.9) and math.isclose(r.wind_speed_avg, 11.18468)
     assert math.isclose(r.wind_gust_max, 13.421616) and math.isclose(r.pressure_avg, 1016.5 / 33.8639)
     assert out["41999"]["count"] == 0 and out["41999"].temp_avg is None and out["QAPT"]["count"] == 0
+
+
+def test_appended_orders_are_consecutive_with_copies_and_missing_times(spark):
+    cols = ", ".join(["order_id long", "sale_timestamp timestamp", "sales_rep string", "region string",
+                      "product_type string", "units_sold long", "unit_price decimal(18,2)"])
+    d = decimal.Decimal
+    target = spark.createDataFrame([(41, dt.datetime(2024, 1, 1, tzinfo=UTC), "Ann", "N", "Pole", 1, d(5))], cols)
+    hot = (dt.datetime(2024, 3, 1, 9, 15, tzinfo=UTC), "Bo", "S", "Pad", 2, d(10))
+    rows = [hot] * 40 + [(None, "Cy", "E", "Pole", 1, d(3)),
+                         (dt.datetime(2024, 3, 1, 9, 0, tzinfo=UTC), None, "W", "Pad", 3, d(7))]
+    batch = spark.createDataFrame(rows, ", ".join(cols.split(", ")[1:]))
+    out = sales.append_orders(target, batch, ranges=16).orderBy("order_id").collect()
+    assert [r.order_id for r in out] == list(range(42, 42 + len(rows)))
+    # Sale order puts the missing time first, then the earlier hour, then every copy.
+    assert out[0].sale_timestamp is None and out[1].sales_rep is None
+    assert all((r.sales_rep, r.units_sold) == ("Bo", 2) for r in out[2:])
+    assert out[0].total_sale == 3 and out[2].total_sale == 20
