@@ -15,10 +15,12 @@ RAPID_COLUMNS = [name for _, name, _ in RAPID_FIELDS]
 
 
 def requests_table(spark: SparkSession, root: str) -> DataFrame:
+    """The landed live-condition responses."""
     return read_table(spark, root, "pws_current")
 
 
 def current_conditions(spark: SparkSession, root: str) -> DataFrame:
+    """Per response, its first observation projected to the current-conditions fields with an expiry flag."""
     return current.current_conditions(requests_table(spark, root)).select(*current.CURRENT_COLUMNS)
 
 

@@ -19,10 +19,12 @@ INGESTED_AT = "2025-01-01T00:00:00Z"
 
 
 def buoy_records(spark: SparkSession, root: str) -> DataFrame:
+    """Typed buoy records parsed from the landed buoy text."""
     return buoy.parse_buoy_lines(read_table(spark, root, "buoy_lines"))
 
 
 def metar_rows(spark: SparkSession, root: str, stations: list[str] | None = None) -> DataFrame:
+    """Airport reports as SI records keyed by station and UTC time, optionally for listed stations."""
     return metar.normalize_metar(read_table(spark, root, "metar_reports"), stations)
 
 
@@ -34,18 +36,22 @@ def registry_ids(spark: SparkSession, root: str, kind: str, provider: str) -> Da
 
 
 def parse_buoy_text(spark: SparkSession, root: str) -> DataFrame:
+    """Landed buoy text as typed records: one row per station and UTC time, both file modes combined."""
     return buoy_records(spark, root)
 
 
 def normalize_metar_reports(spark: SparkSession, root: str) -> DataFrame:
+    """Airport reports as SI records, each field taken from the first of its alternative names."""
     return metar_rows(spark, root)
 
 
 def normalize_buoy(spark: SparkSession, root: str, as_of: str = AS_OF_UTC, hours: int = WINDOW_HOURS) -> DataFrame:
+    """Buoy records under SI names for the ``hours`` before ``as_of``."""
     return marine.normalize_buoy(buoy_records(spark, root), as_of, hours)
 
 
 def derive_humidity(spark: SparkSession, root: str) -> DataFrame:
+    """Relative humidity from temperature and dew point for every airport and buoy record."""
     airports = metar_rows(spark, root).select("source", "station_id", "time_utc", "temp_c", "dewpoint_c")
     buoys = marine.buoy_si(buoy_records(spark, root)).select("source", "station_id", "time_utc", "temp_c",
                                                              "dewpoint_c")
@@ -56,6 +62,7 @@ def derive_humidity(spark: SparkSession, root: str) -> DataFrame:
 
 def marine_airport_summary(spark: SparkSession, root: str, as_of: str = AS_OF_UTC, hours: int = WINDOW_HOURS,
                            units: str = "us") -> DataFrame:
+    """Per registered buoy and airport, a summary of the last ``hours`` in US or SI units."""
     buoys = registry_ids(spark, root, "ndbc", "ndbc")
     airports = registry_ids(spark, root, "icao", "awc")
     return marine.marine_airport_summary(spark, buoy_records(spark, root), metar_rows(spark, root), buoys,
@@ -63,6 +70,7 @@ def marine_airport_summary(spark: SparkSession, root: str, as_of: str = AS_OF_UT
 
 
 def buoy_coverage_report(spark: SparkSession, root: str) -> DataFrame:
+    """Per registered buoy, records populated enough: air columns over all records, ocean columns near minute 10."""
     return marine.coverage_report(spark, buoy_records(spark, root), registry_ids(spark, root, "ndbc", "ndbc"))
 
 

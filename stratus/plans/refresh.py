@@ -43,22 +43,26 @@ class RefreshReport:
 
 
 def table_locations(warehouse: str) -> dict[str, str]:
+    """Folders of the stored tables below ``warehouse``."""
     w = warehouse.rstrip("/")
     return {"raw": f"{w}/weather_raw", "hourly": f"{w}/weather_hourly", "daily": f"{w}/weather_daily",
             "log": f"{w}/_landed_log"}
 
 
 def read_raw(spark: SparkSession, location: str) -> DataFrame | None:
+    """The stored raw table with its date partition column, or None before the first run."""
     df = read_location(spark, location)
     return None if df is None else df.select(*RAW_COLUMNS, F.col("obs_date").cast("date"))
 
 
 def read_hourly(spark: SparkSession, location: str) -> DataFrame | None:
+    """The stored hourly table, or None before the first run."""
     df = read_location(spark, location)
     return None if df is None else df.withColumn("day", F.col("day").cast("date")).select(*HOURLY_COLUMNS)
 
 
 def read_daily(spark: SparkSession, location: str) -> DataFrame | None:
+    """The stored daily table, or None before the first run."""
     df = read_location(spark, location)
     return None if df is None else df.withColumn("day", F.col("day").cast("date")).select(*DAILY_COLUMNS)
 
@@ -133,4 +137,5 @@ def refresh_weather_tables(spark: SparkSession, root: str, warehouse: str | None
 
 
 def landed_table(spark: SparkSession, root: str) -> DataFrame:
+    """The landed history files."""
     return read_table(spark, root, "pws_files")

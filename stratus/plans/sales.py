@@ -14,22 +14,27 @@ APPEND_CUTOFF = "2024-10-01T00:00:00Z"
 
 
 def sales_table(spark: SparkSession, root: str) -> DataFrame:
+    """The sales orders."""
     return read_table(spark, root, "transformer_sales")
 
 
 def sales_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Total revenue, mean unit price and the product type with the highest revenue."""
     return sales.sales_summary(sales_table(spark, root))
 
 
 def sales_by_region(spark: SparkSession, root: str) -> DataFrame:
+    """Revenue per region, highest first."""
     return sales.sales_by_region(sales_table(spark, root))
 
 
 def sales_window_summary(spark: SparkSession, root: str, as_of: str = AS_OF_DATE) -> DataFrame:
+    """Revenue, mean unit price and count for one day and for its month so far."""
     return sales.sales_window_summary(sales_table(spark, root), as_of)
 
 
 def top_reps(spark: SparkSession, root: str, as_of: str = AS_OF_DATE) -> DataFrame:
+    """The five sales reps with the highest revenue since the first of January."""
     return sales.top_reps(sales_table(spark, root), as_of)
 
 

@@ -22,18 +22,22 @@ LANDING_CUTOFF = "2024-07-01T00:00:00Z"
 
 
 def landed_files(spark: SparkSession, root: str) -> DataFrame:
+    """The landed history files."""
     return read_table(spark, root, "pws_files")
 
 
 def raw_table(spark: SparkSession, root: str) -> DataFrame:
+    """The deduplicated raw observation table built from the landed files."""
     return pws.raw_observations(landed_files(spark, root))
 
 
 def hourly_table(spark: SparkSession, root: str) -> DataFrame:
+    """Hourly rollup of the raw table."""
     return rollups.rollup_hourly(raw_table(spark, root))
 
 
 def daily_table(spark: SparkSession, root: str) -> DataFrame:
+    """Daily rollup of the raw table."""
     return rollups.rollup_daily(raw_table(spark, root))
 
 
@@ -51,38 +55,46 @@ def registered_station_list(spark: SparkSession, root: str) -> list[str]:
 
 
 def first_registered_station(spark: SparkSession, root: str) -> str:
+    """The smallest registered personal-station id."""
     return registered_stations(spark, root).agg(F.min("station_id")).first()[0]
 
 
 # -- queries -----------------------------------------------------------------
 
 def pws_observations_flat(spark: SparkSession, root: str) -> DataFrame:
+    """Every observation element of every landed file as a raw row, with file and position; no deduplication."""
     return pws.flatten_observations(landed_files(spark, root))
 
 
 def dedup_raw_observations(spark: SparkSession, root: str) -> DataFrame:
+    """The raw table: one row per station and local time, from the earliest-landed file."""
     return raw_table(spark, root)
 
 
 def rollup_hourly(spark: SparkSession, root: str) -> DataFrame:
+    """Hourly rollup per station and local wall-clock hour, from raw rows."""
     return hourly_table(spark, root)
 
 
 def rollup_daily(spark: SparkSession, root: str) -> DataFrame:
+    """Daily rollup per station and local date, from raw rows."""
     return daily_table(spark, root)
 
 
 def landed_file_health(spark: SparkSession, root: str) -> DataFrame:
+    """Per station alias, counts of landed files by parse status."""
     return pws.landed_file_health(landed_files(spark, root))
 
 
 def period_summary(spark: SparkSession, root: str, period: str = "30d", as_of: str = AS_OF) -> DataFrame:
+    """Summary figures per registered station over a trailing period or the calendar year, from hourly rows."""
     return serving.period_summary(spark, hourly_table(spark, root), registered_stations(spark, root),
                                   period, as_of)
 
 
 def graph_series(spark: SparkSession, root: str, period: str = "ytd", column: str = "temp_avg",
                  as_of: str = AS_OF) -> DataFrame:
+    """One station's series of one metric over a period, from hourly or daily rows, in time order."""
     raw = raw_table(spark, root)
     station = first_registered_station(spark, root)
     return serving.graph_series(rollups.rollup_hourly(raw), rollups.rollup_daily(raw), station, period,
@@ -91,6 +103,7 @@ def graph_series(spark: SparkSession, root: str, period: str = "ytd", column: st
 
 def graph_series_mean(spark: SparkSession, root: str, period: str = "7d", column: str = "temp_avg",
                       as_of: str = AS_OF) -> DataFrame:
+    """Unweighted mean of one metric across the registered stations per timestamp, in time order."""
     raw = raw_table(spark, root)
     return serving.graph_series_mean(rollups.rollup_hourly(raw), rollups.rollup_daily(raw),
                                      registered_stations(spark, root), period, column, as_of)
@@ -98,43 +111,52 @@ def graph_series_mean(spark: SparkSession, root: str, period: str = "7d", column
 
 def series_by_station(spark: SparkSession, root: str, period: str = "30d", column: str = "temp_high",
                       as_of: str = AS_OF) -> DataFrame:
+    """One metric for the registered stations side by side, one column per station."""
     raw = raw_table(spark, root)
     return serving.series_by_station(rollups.rollup_hourly(raw), rollups.rollup_daily(raw),
                                      registered_station_list(spark, root), period, column, as_of)
 
 
 def recent_rows_by_hours(spark: SparkSession, root: str, hours: int = 48, as_of: str = AS_OF) -> DataFrame:
+    """All hourly rows of the registered stations from the last ``hours``, newest first."""
     return serving.recent_rows_by_hours(hourly_table(spark, root), registered_stations(spark, root), hours, as_of)
 
 
 def recent_rows_by_limit(spark: SparkSession, root: str, limit: int = 100) -> DataFrame:
+    """The newest ``limit`` hourly rows across the registered stations together."""
     return serving.recent_rows_by_limit(hourly_table(spark, root), registered_stations(spark, root), limit)
 
 
 def latest_observation(spark: SparkSession, root: str) -> DataFrame:
+    """Each registered station's newest raw observation."""
     return serving.latest_observation(raw_table(spark, root), registered_stations(spark, root))
 
 
 def table_freshness(spark: SparkSession, root: str) -> DataFrame:
+    """Latest time and row count per station in the raw, hourly and daily tables."""
     raw = raw_table(spark, root)
     return quality.table_freshness(raw, rollups.rollup_hourly(raw), rollups.rollup_daily(raw))
 
 
 def distinct_stations(spark: SparkSession, root: str) -> DataFrame:
+    """The distinct station ids in the raw table."""
     return quality.distinct_stations(raw_table(spark, root))
 
 
 def profile_columns(spark: SparkSession, root: str) -> DataFrame:
+    """Per raw column: name, type, non-null count and the first non-null example in key order."""
     return quality.profile_columns(raw_table(spark, root), RAW_KEY)
 
 
 def derive_dewpoint(spark: SparkSession, root: str) -> DataFrame:
+    """Dew point (Celsius) from temperature and humidity for every raw observation."""
     raw = raw_table(spark, root)
     return raw.select("station_id", "local_time",
                       dew_point(f_to_c(F.col("avg_temp")), F.col("avg_humidity")).alias("dewpoint_c"))
 
 
 def validate_raw_observations(spark: SparkSession, root: str) -> DataFrame:
+    """Raw rows that fail the value checks, with the reasons."""
     _, quarantined = quality.split_valid(raw_table(spark, root))
     return quarantined.select("station_id", "local_time", "reasons")
 
@@ -166,6 +188,7 @@ def upsert_hourly_rollup(spark: SparkSession, root: str, cutoff: str = LANDING_C
 
 
 def delete_stations_tables(spark: SparkSession, root: str, stations: list[str]) -> dict[str, DataFrame]:
+    """The raw, hourly and daily tables without the listed stations."""
     raw = raw_table(spark, root)
     tables = {"weather_raw": raw, "weather_hourly": rollups.rollup_hourly(raw),
               "weather_daily": rollups.rollup_daily(raw)}
@@ -179,8 +202,10 @@ def delete_stations(spark: SparkSession, root: str, stations: list[str] | None =
 
 
 def backfill_time_columns(spark: SparkSession, root: str) -> DataFrame:
+    """The raw table with its hour and day columns filled where null."""
     return keyed.backfill_time_columns(raw_table(spark, root), "raw").select(*RAW_COLUMNS, "hour", "day")
 
 
 def drop_hourly_solar_uv(spark: SparkSession, root: str) -> DataFrame:
+    """The hourly table without the solar and UV maximum columns."""
     return keyed.drop_columns(hourly_table(spark, root), ["solar_rad_max", "uv_max"])
