@@ -71,11 +71,7 @@ def filter_hours(df: DataFrame, column: str, hours: int, as_of: str) -> DataFram
     return df.filter(F.col(column) >= _ntz(parse_wall_clock(as_of) - dt.timedelta(hours=hours)))
 
 
-def round_half_even(c: Column, places: int = 2) -> Column:
-    scale = 10 ** places
-    return F.rint(c * scale) / scale
-
-
+EXACT_FIGURE = "decimal(38,10)"
 SUMMARY_FIGURES = [
     ("temp_avg", F.avg, "temp_avg"), ("temp_low", F.min, "temp_avg"), ("temp_high", F.max, "temp_avg"),
     ("humidity_avg", F.avg, "humidity_avg"),
@@ -95,15 +91,22 @@ def period_summary(spark: SparkSession, hourly: DataFrame, stations, period: str
     nulls, ``precip_total = 0`` and ``precipRate = 0``.
     """
     rows = filter_period(filter_stations(hourly, stations), "hour", period, as_of, calendar_ytd=True)
-    agg = rows.groupBy("station_id").agg(*[fn(F.col(src)).cast("double").alias(out)
+    # Exact decimal sums make a mean that falls on a rounding tie land on it
+    # whatever order the rows are added in; ten places absorb the last-bit
+    # noise of the hourly means.
+    agg = rows.groupBy("station_id").agg(*[fn(F.col(src).cast(EXACT_FIGURE)).alias(out)
                                            for out, fn, src in SUMMARY_FIGURES])
     listed = station_frame(spark, stations)
     out = listed.join(agg, on="station_id", how="left")
-    figures = [round_half_even(F.col(out_name)).alias(out_name) for out_name, _, _ in SUMMARY_FIGURES
+
+    def cents(c: Column) -> Column:
+        return F.bround(c, 2).cast("double")
+
+    figures = [cents(F.col(out_name)).alias(out_name) for out_name, _, _ in SUMMARY_FIGURES
                if out_name != "precip_total"]
     return out.select(
         "station_id", *figures[:12],
-        round_half_even(F.coalesce(F.col("precip_total"), F.lit(0.0))).alias("precip_total"),
+        cents(F.coalesce(F.col("precip_total"), F.lit(0).cast(EXACT_FIGURE))).alias("precip_total"),
         *figures[12:], F.lit(0.0).alias("precipRate"),
     )
 

@@ -135,25 +135,46 @@ FROM f GROUP BY station_alias"""
 _AS_OF = f"TIMESTAMP '{AS_OF}'"
 
 
-def _r2(expr: str) -> str:
-    return f"round_even(({expr}) * 100, 0) / 100"
+def _exact(col: str) -> str:
+    """The value as an exact decimal with ten places."""
+    return f"CAST({col} AS DECIMAL(38,10))"
+
+
+def _cents(expr: str) -> str:
+    """A value rounded to two places, ties to even, on its exact decimal."""
+    return f"CAST(round_even({_exact(expr)}, 2) AS DOUBLE)"
+
+
+def _mean_cents(col: str) -> str:
+    """Mean of ``col`` rounded to two places, ties to even, in exact integer arithmetic.
+
+    The decimal sum scaled to an integer is divided by the count (times the
+    scale left over), and the remainder decides the rounding, so a mean that
+    falls on a tie stays on it.
+    """
+    n = f"CAST(sum({_exact(col)}) * 10000000000 AS HUGEINT)"
+    d = f"(count({col}) * CAST(100000000 AS HUGEINT))"
+    q, r = f"(abs({n}) // {d})", f"(abs({n}) % {d})"
+    return (f"(sign({n}) * ({q} + CASE WHEN 2 * {r} > {d} THEN 1 WHEN 2 * {r} = {d} THEN {q} % 2 ELSE 0 END)"
+            f" / 100.0)")
 
 
 PERIOD_SUMMARY_SQL = "WITH " + ROLLUPS_CTE + f""",
 rows AS (SELECT * FROM hourly WHERE station_id IN (SELECT station_id FROM stations)
          AND hour >= {_AS_OF} - INTERVAL 30 DAY),
 agg AS (
-  SELECT station_id, avg(temp_avg) a1, min(temp_avg) a2, max(temp_avg) a3, avg(humidity_avg) a4,
-    avg(wind_speed_avg) a5, min(wind_speed_avg) a6, max(wind_speed_avg) a7, max(wind_gust_max) a8,
-    avg(dew_point_avg) a9, avg(windchill_avg) a10, avg(heatindex_avg) a11, avg(pressure_avg) a12,
-    sum(precip_total) a13, max(solar_rad_max) a14, max(uv_max) a15
+  SELECT station_id, {_mean_cents('temp_avg')} a1, min(temp_avg) a2, max(temp_avg) a3,
+    {_mean_cents('humidity_avg')} a4, {_mean_cents('wind_speed_avg')} a5, min(wind_speed_avg) a6,
+    max(wind_speed_avg) a7, max(wind_gust_max) a8, {_mean_cents('dew_point_avg')} a9,
+    {_mean_cents('windchill_avg')} a10, {_mean_cents('heatindex_avg')} a11, {_mean_cents('pressure_avg')} a12,
+    sum({_exact('precip_total')}) a13, max(solar_rad_max) a14, max(uv_max) a15
   FROM rows GROUP BY station_id
 )
-SELECT s.station_id, {_r2('a1')} AS temp_avg, {_r2('a2')} AS temp_low, {_r2('a3')} AS temp_high,
-  {_r2('a4')} AS humidity_avg, {_r2('a5')} AS wind_speed_avg, {_r2('a6')} AS wind_speed_low,
-  {_r2('a7')} AS wind_speed_high, {_r2('a8')} AS wind_gust_max, {_r2('a9')} AS dew_point_avg,
-  {_r2('a10')} AS windchillAvg, {_r2('a11')} AS heatindexAvg, {_r2('a12')} AS pressureTrend,
-  {_r2('coalesce(a13, 0)')} AS precip_total, {_r2('a14')} AS solar_rad_max, {_r2('a15')} AS uv_max,
+SELECT s.station_id, a1 AS temp_avg, {_cents('a2')} AS temp_low, {_cents('a3')} AS temp_high,
+  a4 AS humidity_avg, a5 AS wind_speed_avg, {_cents('a6')} AS wind_speed_low,
+  {_cents('a7')} AS wind_speed_high, {_cents('a8')} AS wind_gust_max, a9 AS dew_point_avg,
+  a10 AS windchillAvg, a11 AS heatindexAvg, a12 AS pressureTrend,
+  {_cents('coalesce(a13, 0)')} AS precip_total, {_cents('a14')} AS solar_rad_max, {_cents('a15')} AS uv_max,
   0.0 AS precipRate
 FROM stations s LEFT JOIN agg USING (station_id)"""
 
