@@ -96,13 +96,14 @@ def refresh_rollups(spark: SparkSession, touched: DataFrame, locations: dict[str
         fresh = build(rows)
         stored = reader(spark, locations[grain])
         if stored is None:
-            new_parts = fresh
-        else:
-            days = touched.select("day").distinct()
-            same_days = stored.join(days, "day", "left_semi")
-            kept = same_days.join(touched.select("station_id", "day"), ["station_id", "day"], "left_anti")
-            new_parts = kept.unionByName(fresh)
-        overwrite_partitions(cut_lineage(new_parts), locations[grain], ["day"])
+            overwrite_partitions(fresh, locations[grain], ["day"])
+            continue
+        days = touched.select("day").distinct()
+        same_days = stored.join(days, "day", "left_semi")
+        kept = same_days.join(touched.select("station_id", "day"), ["station_id", "day"], "left_anti")
+        # The rewritten days are read from the table being overwritten, so
+        # they are materialised before the overwrite starts.
+        overwrite_partitions(cut_lineage(kept.unionByName(fresh)), locations[grain], ["day"])
 
 
 def refresh_tables(spark: SparkSession, landing: str, warehouse: str) -> RefreshReport:
