@@ -125,18 +125,29 @@ def id_index(registry: DataFrame) -> DataFrame:
              .groupBy("provider", F.upper("id").alias("uid")).agg(F.min("key").alias("by_id")))
 
 
+def resolve_rows(rows: DataFrame, registry: DataFrame, code: str = "code") -> DataFrame:
+    """``rows`` (with ``provider`` and ``code`` columns) plus ``canonical_key``.
+
+    A code resolves to the smallest key carrying it as that provider's id
+    (case-insensitive); a personal-station code not found that way resolves
+    through the station alias.  Both lookups are joins with tables derived
+    from the registry alone, so rows of any volume resolve in one pass.
+    """
+    idx = id_index(registry).withColumnRenamed("provider", "_idx_provider")
+    alias = (registry.filter(F.col("kind") == "pws")
+                     .select("key", F.col("meta").getItem("alias").alias("_alias"))
+                     .filter(F.col("_alias").isNotNull())
+                     .groupBy("_alias").agg(F.min("key").alias("by_alias")))
+    j = rows.join(idx, (F.col("provider") == F.col("_idx_provider")) & (F.upper(F.col(code)) == F.col("uid")), "left")
+    j = j.join(alias, (F.col("provider") == "twc") & (F.col(code) == F.col("_alias")), "left")
+    return (j.withColumn("canonical_key", F.coalesce("by_id", "by_alias"))
+             .drop("_idx_provider", "uid", "by_id", "_alias", "by_alias"))
+
+
 def resolve_codes(codes: DataFrame, registry: DataFrame) -> DataFrame:
     """Canonical key for each distinct (provider, code); aliases resolve personal stations."""
-    codes = codes.select("provider", "code").distinct()
-    idx = id_index(registry)
-    alias = (registry.filter(F.col("kind") == "pws")
-                     .select("key", F.col("meta").getItem("alias").alias("alias"))
-                     .filter(F.col("alias").isNotNull())
-                     .groupBy("alias").agg(F.min("key").alias("by_alias")))
-    j = (codes.join(idx, (codes["provider"] == idx["provider"]) & (F.upper(codes["code"]) == idx["uid"]), "left")
-              .select(codes["provider"], codes["code"], "by_id"))
-    j = j.join(alias, (F.col("provider") == "twc") & (F.col("code") == alias["alias"]), "left")
-    return j.select("provider", "code", F.coalesce("by_id", "by_alias").alias("canonical_key"))
+    return resolve_rows(codes.select("provider", "code").distinct(), registry).select(
+        "provider", "code", "canonical_key")
 
 
 def connected_components(edges: DataFrame, max_rounds: int = 64) -> DataFrame:

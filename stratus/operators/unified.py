@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from stratus.functions.moisture import relative_humidity
 from stratus.functions.units import HPA_PER_INHG, MPH_PER_MPS, f_to_c
+from stratus.operators.registry import resolve_rows
 
 UNIFIED_COLUMNS = ["source", "station_id", "canonical_key", "time_utc", "temp_c", "dewpoint_c", "humidity",
                    "wind_mps", "gust_mps", "pressure_hpa"]
@@ -26,8 +27,12 @@ def pws_si(raw: DataFrame) -> DataFrame:
         (F.col("pressure_max") * HPA_PER_INHG).alias("pressure_hpa"))
 
 
-def unified_observations(raw: DataFrame, metar: DataFrame, buoy_records: DataFrame, resolved: DataFrame) -> DataFrame:
-    """Union of the three sources with the canonical key from ``resolved`` (null when unknown)."""
+def unified_observations(raw: DataFrame, metar: DataFrame, buoy_records: DataFrame, registry: DataFrame) -> DataFrame:
+    """Union of the three sources with the canonical key from the registry (null when unknown).
+
+    Rows are resolved directly against the registry, so each source is
+    read and parsed once.
+    """
     m = metar.select("source", "station_id", "time_utc", "temp_c", "dewpoint_c",
                      relative_humidity(F.col("temp_c"), F.col("dewpoint_c")).alias("humidity"),
                      "wind_mps", "gust_mps", "pressure_hpa")
@@ -40,5 +45,4 @@ def unified_observations(raw: DataFrame, metar: DataFrame, buoy_records: DataFra
     provider = F.when(F.col("source") == "PWS", F.lit("twc")).when(F.col("source") == "METAR", F.lit("awc")) \
                 .otherwise(F.lit("ndbc"))
     rows = rows.withColumn("provider", provider)
-    keys = resolved.select("provider", F.col("code").alias("station_id"), "canonical_key")
-    return rows.join(keys, ["provider", "station_id"], "left").select(*UNIFIED_COLUMNS)
+    return resolve_rows(rows, registry, code="station_id").select(*UNIFIED_COLUMNS)

@@ -7,8 +7,7 @@ from pyspark.sql import functions as F
 
 from stratus.functions.times import utc_date
 from stratus.operators import chunks, climate, forecast, rollups, sensors, unified
-from stratus.operators import registry as reg_ops
-from stratus.plans import marine, registry, weather
+from stratus.plans import marine, weather
 from stratus.sources.tables import read_table
 
 TREND_START, TREND_END = "2024-01-01", "2024-12-31"
@@ -69,13 +68,8 @@ def forecast_buoy_air_temp(spark: SparkSession, root: str, cutoff: str = FORECAS
 
 def unified_station_observations(spark: SparkSession, root: str) -> DataFrame:
     """Station, airport and buoy observations in one long SI table under canonical registry keys."""
-    raw, met, records = weather.raw_table(spark, root), marine.metar_rows(spark, root), marine.buoy_records(spark, root)
-    codes = (raw.select(F.lit("twc").alias("provider"), F.col("station_id").alias("code"))
-                .filter(F.col("code").isNotNull())
-                .unionByName(met.select(F.lit("awc").alias("provider"), F.col("station_id").alias("code")))
-                .unionByName(records.select(F.lit("ndbc").alias("provider"), F.col("station_id").alias("code"))))
-    resolved = reg_ops.resolve_codes(codes, read_table(spark, root, "station_registry"))
-    return unified.unified_observations(raw, met, records, resolved)
+    return unified.unified_observations(weather.raw_table(spark, root), marine.metar_rows(spark, root),
+                                        marine.buoy_records(spark, root), read_table(spark, root, "station_registry"))
 
 
 def plan_missing_chunks(spark: SparkSession, root: str, start: str = CHUNK_START, end: str = CHUNK_END) -> DataFrame:
