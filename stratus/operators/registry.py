@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from stratus.schemas import LOCATION, STRING_MAP
-from stratus.session import cut_lineage
+from stratus.operators.graph import connected_components
 
 DEFAULT_NAME_ORDER = ["twc", "awc", "ndbc"]
 REGISTRY_COLUMNS = ["key", "kind", "ids", "names", "location", "meta", "preferred_name_order"]
@@ -150,31 +150,6 @@ def resolve_codes(codes: DataFrame, registry: DataFrame) -> DataFrame:
         "provider", "code", "canonical_key")
 
 
-def connected_components(edges: DataFrame, max_rounds: int = 64) -> DataFrame:
-    """Min-label propagation over an undirected graph given as (src, dst) pairs.
-
-    Returns (node, component) where component is the smallest node id
-    reachable.  Each round is one distributed join and aggregate; lineage is
-    cut every round in the checkpoint folder, and the loop stops when no
-    label changes.
-    """
-    e = edges.select("src", "dst").union(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    e = cut_lineage(e.distinct())
-    labels = cut_lineage(e.groupBy("src").agg(F.least(F.col("src"), F.min("dst")).alias("label"))
-                          .withColumnRenamed("src", "node"))
-    for _ in range(max_rounds):
-        spread = (e.join(labels, e["src"] == labels["node"]).groupBy(e["dst"].alias("node"))
-                   .agg(F.min("label").alias("cand")))
-        new = (labels.join(spread, "node", "left")
-                     .select("node", F.least("label", F.coalesce("cand", "label")).alias("label")))
-        new = cut_lineage(new)
-        changed = new.join(labels.withColumnRenamed("label", "old"), "node").filter(F.col("label") != F.col("old"))
-        if changed.isEmpty():
-            return new.withColumnRenamed("label", "component")
-        labels = new
-    raise RuntimeError("connected components did not converge")
-
-
 def identity_groups(registry: DataFrame) -> DataFrame:
     """Keys linked by a shared (lower provider, upper non-empty id), transitively.
 
