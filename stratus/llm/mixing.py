@@ -154,6 +154,11 @@ def mixed_documents(spark: SparkSession, root: str) -> DataFrame:
     return mix(read_table(spark, root, "documents", ["doc_id", "text", "source"]))
 
 
-def repeated(docs: DataFrame, copies: str | Column) -> DataFrame:
-    """Each row as many times as ``copies`` says."""
-    return docs.withColumn("_copy", F.explode(F.array_repeat(F.lit(0), copies))).drop("_copy")
+def take_mix(docs: DataFrame) -> DataFrame:
+    """``docs`` with each row as often as the mix takes it, so some rows go and some repeat.
+
+    Columns stay as they are.  Rows that share an id are taken equally often.
+    """
+    copies = mix(docs).groupBy(F.col("doc_id").alias("_id")).agg(F.max("copies").alias("_copies")).filter("_copies > 0")
+    taken = docs.join(copies, docs["doc_id"].eqNullSafe(copies["_id"]))
+    return taken.withColumn("_copy", F.explode(F.array_repeat(F.lit(0), F.col("_copies")))).select(*docs.columns)

@@ -15,7 +15,7 @@ from __future__ import annotations
 
 import re
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -23,7 +23,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stratus.llm.folds import held_out, one_label
+from stratus.llm.folds import held_out, one_label, small_side
 from stratus.session import cut_lineage
 from stratus.sources.tables import read_table
 
@@ -103,11 +103,12 @@ def fit(texts: DataFrame) -> Model:
     return Model(*(apart[c].to_numpy() for c in ("slot", "ordinary", "toxic")))
 
 
-def ratios(docs: DataFrame, model: Model, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """doc_id and ratio: the mean log-likelihood ratio per word; 0 for a text without words."""
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+def rating(spark: SparkSession, model: Model) -> Callable[[str | Column], Column]:
+    """A column function: the mean log-likelihood ratio per word of a text; 0 for a text without words."""
+    shared = spark.sparkContext.broadcast(model)
 
-    def rate(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    @F.pandas_udf("double")
+    def rate(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         known, slots = shared.value, Slots()
         table = np.zeros((2, WORD_SLOTS + PAIR_SLOTS), np.float32)
         table[:, known.slots] = known.ordinary, known.toxic
@@ -121,10 +122,9 @@ def ratios(docs: DataFrame, model: Model, id_col: str = "doc_id", text_col: str
             return float(np.log(weight[1] / weight[0]).mean())
 
         for batch in batches:
-            yield pd.DataFrame({"doc_id": batch["doc_id"], "ratio": [one(t) for t in batch["text"]]})
+            yield pd.Series([one(t) for t in batch], dtype=float)
 
-    rows = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
-    return rows.mapInPandas(rate, f"doc_id {rows.schema['doc_id'].dataType.simpleString()}, ratio double")
+    return rate
 
 
 def log_odds(ratio: np.ndarray, toxic: np.ndarray, texts: np.ndarray) -> tuple[float, float]:
@@ -141,6 +141,22 @@ def log_odds(ratio: np.ndarray, toxic: np.ndarray, texts: np.ndarray) -> tuple[f
     return float(beta[0]), float(beta[1])
 
 
+def training_texts(docs: DataFrame, labels: DataFrame, folds: int, fold: int) -> DataFrame:
+    """doc_id, text and label of the labelled documents that may be learnt from."""
+    known = one_label(labels, "toxic").filter(~held_out("doc_id", folds, fold))
+    return docs.filter(~held_out("doc_id", folds, fold)).select("doc_id", "text").join(small_side(known), "doc_id")
+
+
+def curve(rated: DataFrame) -> tuple[float, float]:
+    """Slope and offset that turn a ratio into log odds, from rows of ratio and label."""
+    tally = rated.groupBy(F.round(F.col("ratio") * STEPS).alias("step")).agg(F.sum("label"), F.count(F.lit(1))).collect()
+    if not tally:
+        return 0.0, -1.0
+    step, toxic, texts = np.array(sorted(map(tuple, tally)), dtype=float).T
+    slope, offset = log_odds(step, toxic, texts)
+    return slope * STEPS, offset
+
+
 def toxicity(docs: DataFrame, labels: DataFrame, folds: int = 5, fold: int = 0) -> DataFrame:
     """One row per document: doc_id, held_out, score from 0 to 1, and predicted (1: toxic).
 
@@ -148,19 +164,21 @@ def toxicity(docs: DataFrame, labels: DataFrame, folds: int = 5, fold: int = 0)
     never learnt from.  Texts that are null or have no words get the score of
     a text that fits both models equally.
     """
-    marked = docs.withColumn("_held_out", held_out("doc_id", folds, fold))
-    known = one_label(labels, "toxic").filter(~held_out("doc_id", folds, fold))
-    model = fit(marked.filter(~F.col("_held_out")).select("doc_id", "text").join(known, "doc_id"))
-    rated = cut_lineage(ratios(docs, model).withColumn("held_out", held_out("doc_id", folds, fold)))
-    tally = rated.filter("not held_out").join(known, "doc_id") \
-        .groupBy(F.round(F.col("ratio") * STEPS).alias("step")).agg(F.sum("label"), F.count(F.lit(1))).collect()
-    step, toxic, texts = np.array(sorted(map(tuple, tally)), dtype=float).reshape(-1, 3).T
-    slope, offset = log_odds(step, toxic, texts) if len(step) else (0.0, -1.0)
-    odds = F.col("ratio") * F.lit(float(slope * STEPS)) + F.lit(offset)
-    score = 1 / (1 + F.exp(-odds))
+    rate = rating(docs.sparkSession, fit(training_texts(docs, labels, folds, fold)))
+    rated = cut_lineage(docs.select("doc_id", rate("text").alias("ratio"), held_out("doc_id", folds, fold).alias("held_out")))
+    slope, offset = curve(rated.filter("not held_out").join(one_label(labels, "toxic"), "doc_id"))
+    score = 1 / (1 + F.exp(-(F.col("ratio") * F.lit(slope) + F.lit(offset))))
     return rated.select("doc_id", "held_out", score.alias("score"), (score >= 0.5).cast("int").alias("predicted"))
 
 
+def drop_toxic(docs: DataFrame, labels: DataFrame, folds: int = 5, fold: int = 0) -> DataFrame:
+    """``docs`` without the rows that :func:`toxicity` predicts to be toxic.  Columns stay as they are."""
+    texts = training_texts(docs, labels, folds, fold)
+    rate = rating(docs.sparkSession, fit(texts))
+    slope, offset = curve(texts.select(rate("text").alias("ratio"), "label"))
+    return docs.filter(rate("text") * F.lit(slope) + F.lit(offset) < 0)
+
+
 def document_toxicity(spark: SparkSession, root: str) -> DataFrame:
     """How likely each document is toxic."""
     return toxicity(read_table(spark, root, "documents", ["doc_id", "text"]),

@@ -2,7 +2,7 @@
 
 import numpy as np
 
-from stratus.llm.mixing import mix, repeated, settle, settle_equal, source_targets
+from stratus.llm.mixing import mix, settle, settle_equal, source_targets, take_mix
 
 
 def shared(sizes, weights, most=3):
@@ -63,6 +63,11 @@ def test_empty_and_wordless_tables(spark):
     assert sorted((r.doc_id, r.taken, r.target) for r in got) == [(1, 0, 0.0), (2, 0, 0.0)]
 
 
-def test_repeating_rows(spark):
-    docs = spark.createDataFrame([(1, 0), (2, 3)], "doc_id long, copies int")
-    assert [r.doc_id for r in repeated(docs, "copies").collect()] == [2, 2, 2]
+def test_taking_repeats_and_drops_rows(spark):
+    kind = "doc_id long, source string, text string, copies int"
+    rows = [(i, "ab"[i % 2], "w " * (1 + i % 2 * 9), i) for i in range(200)] + [(None, "a", "w", None)]
+    docs = spark.createDataFrame(rows, kind)
+    taken, plan = take_mix(docs), {r.doc_id: r.copies for r in mix(docs).collect()}
+    found = [r.copies for r in taken.collect()]
+    assert taken.columns == docs.columns and all(found.count(i) == plan[i] for i in range(200))
+    assert max(plan.values()) == 3 and min(plan.values()) == 0

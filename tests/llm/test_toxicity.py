@@ -5,7 +5,7 @@ import zlib
 
 import numpy as np
 
-from stratus.llm.toxicity import log_odds, toxicity
+from stratus.llm.toxicity import drop_toxic, log_odds, toxicity
 
 INSULTS = ["grobnik", "zunkel", "parvox"]  # invented words stand for insults
 
@@ -30,6 +30,8 @@ def test_finds_held_out_toxic_texts(spark):
     assert [got[i].predicted for i, _, _ in rows] == [k for _, _, k in rows]
     assert [got[i].predicted for i in (-1, -2, -3, -4, -5, None)] == [0, 0, 0, 1, 1, 0]
     assert all(0 <= r.score <= 1 for r in got.values())
+    kept = {r.doc_id for r in drop_toxic(docs, labels).collect()}
+    assert kept == {i for i, r in got.items() if not r.predicted}
 
 
 def test_without_labels_or_documents_nothing_is_toxic(spark):
