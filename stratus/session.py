@@ -21,6 +21,8 @@ DEFAULT_CONF = {
     "spark.ui.showConsoleProgress": "false",
 }
 
+_SCRATCH: set[str] = set()  # folders named by scratch_location
+
 
 def build_session(app_name: str = "stratus", master: str | None = None,
                   conf: dict[str, str] | None = None) -> SparkSession:
@@ -58,7 +60,18 @@ def checkpoint_root(spark: SparkSession) -> str:
 def scratch_location(spark: SparkSession, name: str) -> str:
     """A new, unique folder below the checkpoint root for one run of a job."""
     root = checkpoint_root(spark).rstrip("/")
-    return f"{root}/{name}-{uuid.uuid4().hex[:12]}"
+    location = f"{root}/{name}-{uuid.uuid4().hex[:12]}"
+    _SCRATCH.add(location)
+    return location
+
+
+def drop_scratch(spark: SparkSession, location: str) -> None:
+    """Remove a folder that :func:`scratch_location` named in this process; any other path is refused."""
+    if location not in _SCRATCH:
+        raise ValueError("only scratch folders of this process can be removed")
+    path = spark._jvm.org.apache.hadoop.fs.Path(location)
+    path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+    _SCRATCH.discard(location)
 
 
 def cut_lineage(df):
