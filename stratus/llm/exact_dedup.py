@@ -42,7 +42,7 @@ def copy_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
     groups = (texts.groupBy(F.unhex(F.md5("_body")).alias("_hash"), "_body")
                    .agg(F.min("doc_id").alias("keep_id"), F.count(F.lit(1)).alias("group_size"))
                    .select("_hash", F.sha2("_body", 256).alias("text_sha256"), "keep_id", "group_size"))
-    same_row = Window.partitionBy("_hash", "text_sha256", "doc_id").orderBy("keep_id")
+    same_row = Window.partitionBy("doc_id", "text_sha256").orderBy("keep_id")  # spreads the copies of one text again
     return (_digests(docs, id_col, text_col).join(groups, ["_hash", "text_sha256"])
             .withColumn("_copy", F.row_number().over(same_row))
             .select("doc_id", "keep_id", "group_size",
