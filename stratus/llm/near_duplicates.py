@@ -32,7 +32,7 @@ from stratus.sources.tables import read_table
 WORDS, PERCENT = 5, 80
 SHARE = 0.3  # of a set's shingles that must be shared for it to be looked at closely, roughly
 TOKENS_PER_BUCKET, BLOCK_SETS = 2_000_000, 1_000
-WORDS_KEPT = 500_000
+WORDS_KEPT, TEXTS_AT_ONCE = 200_000, 2_500
 MIX = np.uint64(0x9E3779B97F4A7C15)  # an odd constant that spreads bits
 MANY = 0  # stands for several sets that have a shingle
 
@@ -83,6 +83,18 @@ def fingerprints(docs: DataFrame) -> DataFrame:
     return docs.select("doc_id", "text").mapInPandas(one, f"doc_id {kind}, n_shingles long, set_id long")
 
 
+def packed(bucket: np.ndarray, *columns: np.ndarray) -> Iterator[tuple]:
+    """A row per bucket: its number, and the bytes of each column's values there."""
+    order = np.argsort(bucket, kind="stable")
+    ends = np.flatnonzero(np.diff(bucket[order], append=-1)) + 1
+    for a, b in zip([0, *ends[:-1]], ends):
+        yield int(bucket[order[a]]), *(c[order[a:b]].tobytes() for c in columns)
+
+
+def unpacked(column: pd.Series, kind: type) -> np.ndarray:
+    return np.frombuffer(b"".join(column), kind)
+
+
 def shared_counts(docs: DataFrame, buckets: int, percent: int = PERCENT) -> DataFrame:
     """set_id and shared: at least how many of a set's smallest hashes another set has too.
 
@@ -93,8 +105,9 @@ def shared_counts(docs: DataFrame, buckets: int, percent: int = PERCENT) -> Data
     """
     def deal(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         shingles = Shingler()
-        for batch in batches:
-            sets = {set_id(s): s for s in map(shingles, batch["text"]) if len(s)}
+        for texts in (batch["text"].iloc[k:k + TEXTS_AT_ONCE] for batch in batches
+                      for k in range(0, len(batch), TEXTS_AT_ONCE)):
+            sets = {set_id(s): s for s in map(shingles, texts) if len(s)}
             if not sets:
                 continue
             parts = [s[:len(s) - least_shared(len(s), percent) + int(np.ceil(SHARE * len(s)))] for s in sets.values()]
@@ -103,17 +116,13 @@ def shared_counts(docs: DataFrame, buckets: int, percent: int = PERCENT) -> Data
                 np.concatenate(parts), return_index=True, return_inverse=True, return_counts=True)
             known, times = np.unique(owner[count[place] > 1], return_counts=True)
             names = np.where(count > 1, MANY, owner[first])
-            bucket = (hashes % np.uint64(buckets)).astype(np.int64)
-            order = np.lexsort((names, bucket))
-            ends = np.flatnonzero(np.diff(bucket[order], append=-1)) + 1
-            rows = [(int(bucket[order[a]]), hashes[order[a:b]].tobytes(), names[order[a:b]].tobytes(), b"", b"")
-                    for a, b in zip([0, *ends[:-1]], ends)]
-            rows[0] = (*rows[0][:3], known.tobytes(), times.astype(np.int64).tobytes())
-            yield pd.DataFrame(rows, columns=["bucket", "hashes", "names", "known", "times"])
+            rows = list(packed((hashes % np.uint64(buckets)).astype(np.int64), hashes, names))
+            yield pd.DataFrame([(*r, b"", b"") for r in rows[1:]] + [(*rows[0], known.tobytes(), times.tobytes())],
+                               columns=["bucket", "hashes", "names", "known", "times"])
 
     def meet(rows: pd.DataFrame) -> pd.DataFrame:
-        read = lambda column, kind: np.frombuffer(b"".join(rows[column]), kind)
-        hashes, names = read("hashes", np.uint64), read("names", np.int64)
+        """Counts by set, dealt by set for the next step."""
+        hashes, names = unpacked(rows["hashes"], np.uint64), unpacked(rows["names"], np.int64)
         order = np.lexsort((names, hashes))
         hashes, names = hashes[order], names[order]
         apart = np.append(True, (hashes[1:] != hashes[:-1]) | (names[1:] != names[:-1]))
@@ -121,13 +130,19 @@ def shared_counts(docs: DataFrame, buckets: int, percent: int = PERCENT) -> Data
         same = hashes[1:] == hashes[:-1]
         shared = names[(np.append(same, False) | np.append(False, same)) & (names != MANY)]
         found, times = np.unique(shared, return_counts=True)
-        return pd.DataFrame({"set_id": np.append(found, read("known", np.int64)),
-                             "shared": np.append(times, read("times", np.int64))})
+        found = np.append(found, unpacked(rows["known"], np.int64))
+        times = np.append(times, unpacked(rows["times"], np.int64))
+        return pd.DataFrame(packed(np.abs(found // 2) % buckets, found, times), columns=["part", "sets", "times"])
+
+    def add(rows: pd.DataFrame) -> pd.DataFrame:
+        sets, place = np.unique(unpacked(rows["sets"], np.int64), return_inverse=True)
+        total = np.bincount(place, unpacked(rows["times"], np.int64), len(sets))
+        return pd.DataFrame({"set_id": sets, "shared": total.astype(np.int64)})
 
     sent = docs.select("text").mapInPandas(
         deal, "bucket long, hashes binary, names binary, known binary, times binary")
-    return sent.groupBy("bucket").applyInPandas(meet, "set_id long, shared long") \
-        .groupBy("set_id").agg(F.sum("shared").alias("shared"))
+    return sent.groupBy("bucket").applyInPandas(meet, "part long, sets binary, times binary") \
+        .groupBy("part").applyInPandas(add, "set_id long, shared long")
 
 
 def shingle_sets(docs: DataFrame, chosen: DataFrame) -> DataFrame:
