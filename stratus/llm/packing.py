@@ -26,7 +26,7 @@ CAPACITY = 2048
 END = b"\0\0\0\0"
 WORDS_KEPT = 300_000  # words whose ids a task remembers at once; a longer list starts anew
 CHARS_PER_GROUP = 12_000_000
-TRIES = 20_000  # fillings tried in a group before the best packing so far is taken
+STEPS = 30_000  # of the search in a group, before the best packing so far is taken
 
 
 def best_fit(lengths: list[int], capacity: int) -> list[list[int]]:
@@ -50,38 +50,51 @@ def best_fit(lengths: list[int], capacity: int) -> list[list[int]]:
     return bins
 
 
-def _fillings(left: dict[int, int], room: int) -> Iterator[list[int]]:
+def _fillings(left: dict[int, int], room: int, steps: list[int]) -> Iterator[list[int]]:
     """Undominated ways to fill ``room`` from the lengths ``left``, from the longest piece down.
 
     A filling is dominated if some of its pieces could give way to one longer
-    unused piece that still fits: the pieces could then go where that one was.
+    unused piece that still fits, or several to one of the same length: they
+    could then go where that one was.  Each step takes one from ``steps[0]``,
+    and there are no more fillings once that is used up.
     """
     lengths = sorted((n for n, k in left.items() if k and n <= room), reverse=True)
+    every = sum(1 << n for n in lengths)
 
     def dominated(chosen: list[int], free: int) -> bool:
+        unused = every
+        for n in set(chosen):
+            if chosen.count(n) == left[n]:
+                unused &= ~(1 << n)
+        single, several = {0, *chosen}, set()
         sums = {0}
         for n in chosen:
+            several |= {s + n for s in sums if s}
             sums |= {s + n for s in sums}
-        unused = [n for n in lengths if left[n] > chosen.count(n)]
-        return any(s < n <= s + free or (s == n and chosen.count(n) == 0) for s in sums for n in unused)
+        return any(unused >> (s + 1) & ((1 << free) - 1) for s in single) or \
+            any(unused >> s & ((1 << free + 1) - 1) for s in several)
 
     def fill(at: int, free: int, chosen: list[int]) -> Iterator[list[int]]:
         for i in range(at, len(lengths)):
             n = lengths[i]
+            if steps[0] <= 0:
+                return
             if n <= free and chosen.count(n) < left[n]:
+                steps[0] -= 1
                 yield from fill(i, free - n, [*chosen, n])
+        steps[0] -= 1
         if not dominated(chosen, free):
             yield chosen
 
     yield from fill(0, room, [])
 
 
-def complete_bins(lengths: list[int], capacity: int = CAPACITY, tries: int = TRIES) -> list[list[int]]:
+def complete_bins(lengths: list[int], capacity: int = CAPACITY, steps: int = STEPS) -> list[list[int]]:
     """The fewest bins found for the lengths, each a list of lengths of at most ``capacity`` together.
 
     The search ends when the packing meets the bound given by the total
-    length, when all branches are exhausted, or after ``tries`` fillings; the
-    best packing so far is then the result.  It always holds every piece.
+    length, when all branches are exhausted, or after ``steps`` steps; the best
+    packing so far is then the result.  It always holds every piece.
     """
     best = best_fit(lengths, capacity)
     total = sum(lengths)
@@ -93,13 +106,13 @@ def complete_bins(lengths: list[int], capacity: int = CAPACITY, tries: int = TRI
         left[n] = left.get(n, 0) + 1
     done: list[list[int]] = []
     open_: list[Iterator[list[int]]] = []
-    waste = [0]
+    waste, budget = [0], [steps]
 
     def branch() -> Iterator[list[int]]:
         """The fillings around the largest piece left; a fullest one comes first."""
         top = max(n for n, k in left.items() if k)
         left[top] -= 1
-        found = _fillings(left, capacity - top)
+        found = _fillings(left, capacity - top, budget)
         head = sorted((f for _, f in zip(range(32), found)), key=lambda f: -sum(f))
         left[top] += 1
         for chosen in head:
@@ -108,13 +121,13 @@ def complete_bins(lengths: list[int], capacity: int = CAPACITY, tries: int = TRI
             yield [top, *chosen]
 
     open_.append(branch())
-    while open_ and tries and len(best) > least:
+    while open_ and budget[0] > 0 and len(best) > least:
         if len(done) == len(open_):  # back from a branch: its filling is free again
             for n in done.pop():
                 left[n] += 1
             waste.pop()
         chosen = next(open_[-1], None)
-        tries -= 1
+        budget[0] -= 1
         if chosen is None:
             open_.pop()
             continue
