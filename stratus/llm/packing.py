@@ -24,7 +24,8 @@ from stratus.sources.tables import read_table
 
 CAPACITY = 2048
 END = b"\0\0\0\0"
-WORDS_KEPT = 300_000  # words whose ids a task remembers at once; a longer list starts anew
+WORDS_TOGETHER = 200
+WORDS_KEPT = 700_000  # words whose ids a task remembers at once; a longer list starts anew
 CHARS_PER_GROUP = 12_000_000
 STEPS = 30_000  # of the search in a group, before the best packing so far is taken
 
@@ -158,14 +159,28 @@ class Encoder:
 
     def __init__(self, vocabulary: str) -> None:
         self.tokenizer, self.words = Tokenizer.from_str(vocabulary), {}
+        self.last = np.zeros(self.tokenizer.get_vocab_size(), bool)  # ids that end a word, where the vocabulary marks them
+        self.last[[i for token, i in self.tokenizer.get_vocab().items() if token.endswith("</w>")]] = True
+
+    def learn(self, new: list[str]) -> None:
+        """Looks up words; those of letters alone go together, which is faster, and are told apart by their last ids."""
+        plain = [w for w in new if w.isalpha() and w.lower().isalpha()]
+        parts = [plain[k:k + WORDS_TOGETHER] for k in range(0, len(plain), WORDS_TOGETHER)]
+        for part, found in zip(parts, self.tokenizer.encode_batch_fast([" ".join(p) for p in parts], add_special_tokens=False)):
+            ids = np.array(found.ids, dtype="<u4")
+            ends = (4 * (np.flatnonzero(self.last[ids]) + 1)).tolist()
+            if len(ends) == len(part):
+                data = ids.tobytes()
+                self.words.update((w, data[a:b]) for w, a, b in zip(part, [0, *ends], ends))
+        rest = [w for w in new if w not in self.words]
+        for w, found in zip(rest, self.tokenizer.encode_batch_fast(rest, add_special_tokens=False)):
+            self.words[w] = np.array(found.ids, dtype="<u4").tobytes()
 
     def __call__(self, texts: list[str]) -> list[bytes]:
         split = [re.split(r"[ \t-\r]+", t) for t in texts]
         if len(self.words) > WORDS_KEPT:
             self.words = {}
-        new = list({w for words in split for w in words if w not in self.words})
-        for w, e in zip(new, self.tokenizer.encode_batch(new, add_special_tokens=False)):
-            self.words[w] = np.array(e.ids, dtype="<u4").tobytes()
+        self.learn(list({w for words in split for w in words if w not in self.words}))
         return [b"".join([self.words[w] for w in words]) for words in split]
 
 
