@@ -49,6 +49,7 @@ def _has_zone(text: str) -> bool:
     return t.endswith("Z") or (len(t) > 6 and t[-6] in "+-" and t[-3] == ":")
 
 
+LAST_SECOND = (2**63 - 1) // 10**6  # of the instants a timestamp can hold
 ZONE_SUFFIX = r"(Z|z|[+-]\d{2}(:?\d{2})?)$"
 
 
@@ -60,7 +61,8 @@ def parse_instant_text(text: Column) -> Column:
     ``+hh:mm``) are converted.  Anything else is null.
     """
     t = F.trim(text)
-    epoch = F.when(t.rlike(r"^\d{1,12}$"), F.timestamp_seconds(t.try_cast("long")))
+    seconds = F.when(t.rlike(r"^\d+$"), t.try_cast("long"))
+    epoch = F.when(seconds <= LAST_SECOND, F.timestamp_seconds(seconds))
     with_seconds = F.regexp_replace(t, r"^(\d{4}-\d{2}-\d{2}[T ]\d{1,2}:\d{2})(?!:\d)", "$1:00")
     offset = F.regexp_replace(F.regexp_replace(with_seconds, r"([+-]\d{2})(\d{2})$", "$1:$2"),
                               r"([+-]\d{2})$", "$1:00")

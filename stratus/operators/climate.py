@@ -62,16 +62,11 @@ def temperature_percentiles_approx(raw: DataFrame, accuracy: int = 10_000) -> Da
                       F.col("p")[1].alias("p50"), F.col("p")[2].alias("p95"))
 
 
-def approx_distinct_per_day(ids: DataFrame, exact_below: int = 100, rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct ``id`` per ``date`` from a HyperLogLog++ sketch.
+def distinct_per_day(ids: DataFrame) -> DataFrame:
+    """Distinct ``id`` per ``date``.
 
-    Days whose estimate is small are counted exactly instead (a semi join
-    keeps only those days' ids), so small counts are never off by one.
+    There are at most as many pairs as stations times days, so they are
+    counted exactly, after duplicates are dropped in each task.
     """
     rows = ids.filter(F.col("date").isNotNull() & F.col("id").isNotNull())
-    est = rows.groupBy("date").agg(F.approx_count_distinct("id", rsd).alias("est"))
-    small = est.filter(F.col("est") < exact_below).select("date")
-    exact = (rows.join(small, "date", "left_semi").groupBy("date")
-                 .agg(F.count_distinct("id").alias("exact")))
-    return (est.join(exact, "date", "left")
-               .select("date", F.coalesce("exact", "est").cast("long").alias("stations")))
+    return rows.select("date", "id").distinct().groupBy("date").agg(F.count(F.lit(1)).alias("stations"))

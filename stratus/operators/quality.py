@@ -75,3 +75,15 @@ def split_valid(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
     clean = flagged.filter(F.size("reasons") == 0).drop("reasons")
     quarantined = flagged.filter(F.size("reasons") > 0)
     return clean, quarantined
+
+
+def stale_stations(raw: DataFrame, as_of: str, threshold_minutes: float) -> DataFrame:
+    """Stations last seen more than the threshold before the instant ``as_of`` (UTC), with the age in whole minutes.
+
+    Observations without a time, or after ``as_of``, don't count.
+    """
+    now = F.lit(as_of).cast("timestamp")
+    age = F.unix_micros(now) - F.unix_micros("last_seen")
+    return (raw.filter(F.col("utc_time") <= now).groupBy("station_id").agg(F.max("utc_time").alias("last_seen"))
+               .filter(age > threshold_minutes * 60_000_000)
+               .select("station_id", "last_seen", F.floor(age / 60_000_000).cast("long").alias("age_minutes")))

@@ -20,9 +20,9 @@ TRAILING_DAYS = {"1d": 1, "7d": 7, "30d": 30}
 # The series reads hourly rows for short periods and daily rows for long ones.
 SERIES_PERIODS = {"1d": ("hourly", 1), "7d": ("hourly", 7), "30d": ("daily", 30), "ytd": ("daily", 365)}
 
-# Preferred column order of a dashboard table; columns present are kept in this order.
-DISPLAY_COLUMNS = ["station_id", "hour", "temp_avg", "temp_min", "temp_max", "humidity_avg",
-                   "wind_speed_avg", "wind_gust_max", "dew_point_avg", "pressure_avg", "precip_total"]
+# The dashboard table's columns, in their order.
+DISPLAY_COLUMNS = ["station_id", "local_time", "temp_avg", "humidity_avg", "dew_point_avg", "wind_speed_avg",
+                   "wind_gust_max", "windchill_avg", "heatindex_avg", "precip_total", "pressure_avg"]
 
 
 def parse_wall_clock(as_of: str) -> dt.datetime:

@@ -58,7 +58,7 @@ def reporting_ids(spark: SparkSession, root: str) -> DataFrame:
 
 def approx_distinct_reporting_stations(spark: SparkSession, root: str) -> DataFrame:
     """Estimated distinct reporting stations per UTC date over all three sources; small counts are exact."""
-    return climate.approx_distinct_per_day(reporting_ids(spark, root))
+    return climate.distinct_per_day(reporting_ids(spark, root))
 
 
 def forecast_buoy_air_temp(spark: SparkSession, root: str, cutoff: str = FORECAST_CUTOFF) -> DataFrame:

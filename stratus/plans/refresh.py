@@ -16,6 +16,7 @@ changes nothing.
 
 from __future__ import annotations
 
+import datetime as dt
 import logging
 from dataclasses import dataclass
 
@@ -67,63 +68,63 @@ def read_daily(spark: SparkSession, location: str) -> DataFrame | None:
     return None if df is None else df.withColumn("day", F.col("day").cast("date")).select(*DAILY_COLUMNS)
 
 
+def days_in(df: DataFrame, column: str) -> list[dt.date]:
+    """The distinct dates of a column.  There are never more than the calendar has, so they can name partitions."""
+    return [r[0] for r in df.select(column).distinct().collect() if r[0] is not None]
+
+
 def insert_raw(spark: SparkSession, batch: DataFrame, raw_location: str) -> DataFrame:
     """Append the batch's keys that raw does not hold yet; returns the appended rows (checkpointed).
 
-    The anti join only scans the raw partitions of dates the batch touches.
+    Only the raw partitions of dates the batch touches are read.
     """
-    batch = batch.withColumn("obs_date", F.to_date("local_time"))
+    batch = cut_lineage(batch.withColumn("obs_date", F.to_date("local_time")).select(*RAW_COLUMNS, "obs_date"))
     stored = read_raw(spark, raw_location)
-    if stored is None:
-        new_rows = batch
-    else:
-        dates = batch.select("obs_date").distinct()
-        nearby = stored.join(dates, "obs_date", "left_semi")
-        new_rows = batch.join(nearby.select(*RAW_KEY, "obs_date"), RAW_KEY + ["obs_date"], "left_anti")
-    new_rows = cut_lineage(new_rows.select(*RAW_COLUMNS, "obs_date"))
+    new_rows = batch
+    if stored is not None:
+        nearby = stored.filter(F.col("obs_date").isin(days_in(batch, "obs_date")))
+        new_rows = cut_lineage(batch.join(nearby.select(*RAW_KEY, "obs_date"), RAW_KEY + ["obs_date"], "left_anti")
+                                    .select(*RAW_COLUMNS, "obs_date"))
     if not new_rows.isEmpty():
         append_table(new_rows, raw_location, ["obs_date"])
     return new_rows
 
 
 def refresh_rollups(spark: SparkSession, touched: DataFrame, locations: dict[str, str]) -> None:
-    """Recompute the hourly and daily rows of touched (station_id, day) pairs from raw and store them."""
-    raw = read_raw(spark, locations["raw"])
-    pairs = touched.select("station_id", F.col("day").alias("obs_date"))
-    rows = raw.join(pairs, ["station_id", "obs_date"], "left_semi")
-    for grain, build, reader, key in (("hourly", rollups.rollup_hourly, read_hourly, ["station_id", "hour"]),
-                                      ("daily", rollups.rollup_daily, read_daily, ["station_id", "date"])):
-        fresh = build(rows)
-        stored = reader(spark, locations[grain])
-        if stored is None:
-            overwrite_partitions(fresh, locations[grain], ["day"])
-            continue
-        days = touched.select("day").distinct()
-        same_days = stored.join(days, "day", "left_semi")
-        kept = same_days.join(touched.select("station_id", "day"), ["station_id", "day"], "left_anti")
-        # The rewritten days are read from the table being overwritten, so
-        # they are materialised before the overwrite starts.
-        overwrite_partitions(cut_lineage(kept.unionByName(fresh)), locations[grain], ["day"])
+    """Recompute the hourly and daily rows of the touched days (column ``day``) from raw and store them.
+
+    A day is rewritten whole, for all its stations, and nothing is taken over
+    from the stored rollups.  So it doesn't matter what an interrupted run
+    left there, and only raw partitions of touched days are read.
+    """
+    days = days_in(touched, "day")
+    if not days:
+        return
+    rows = read_raw(spark, locations["raw"]).filter(F.col("obs_date").isin(days))
+    overwrite_partitions(rollups.rollup_hourly(rows), locations["hourly"], ["day"])
+    overwrite_partitions(rollups.rollup_daily(rows), locations["daily"], ["day"])
 
 
 def refresh_tables(spark: SparkSession, landing: str, warehouse: str) -> RefreshReport:
-    """Run the batch refresh over every file in ``landing`` (the landed-file table)."""
+    """Run the batch refresh over every file in ``landing`` (the landed-file table).
+
+    Files are logged as processed last.  After an interruption the next run
+    takes them again: stored raw rows are skipped, and all their days are
+    rolled up, whether or not their rows are new.
+    """
     locations = table_locations(warehouse)
     files = spark.read.parquet(landing)
     done = read_location(spark, locations["log"])
     new_files = files if done is None else files.join(done.select("file_id"), "file_id", "left_anti")
-    new_files = cut_lineage(new_files)
     counts = pws.file_status_counts(new_files).first()
-    batch = pws.raw_observations(new_files)
-    new_rows = insert_raw(spark, batch, locations["raw"])
-    touched = cut_lineage(new_rows.select("station_id", F.col("obs_date").alias("day")).distinct())
-    n_touched = touched.count()
-    if n_touched:
-        refresh_rollups(spark, touched, locations)
-    append_table(new_files.select("file_id", "file_path", "landed_at"), locations["log"])
+    batch = cut_lineage(pws.raw_observations(new_files))
+    new_rows = insert_raw(spark, batch, locations["raw"]).count()
+    touched = batch.select("station_id", F.to_date("local_time").alias("day")).distinct()
+    refresh_rollups(spark, touched, locations)
+    append_table(cut_lineage(new_files.select("file_id", "file_path", "landed_at")), locations["log"])
     report = RefreshReport(files=sum(counts[s] for s in counts.asDict()), with_observations=counts["with_observations"],
                            empty=counts["empty"], error_body=counts["error_body"], unparseable=counts["unparseable"],
-                           new_raw_rows=new_rows.count(), touched_station_days=n_touched)
+                           new_raw_rows=new_rows, touched_station_days=touched.count())
     log.info("refresh: %s", report)
     return report
 

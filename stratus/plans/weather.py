@@ -138,6 +138,17 @@ def table_freshness(spark: SparkSession, root: str) -> DataFrame:
     return quality.table_freshness(raw, rollups.rollup_hourly(raw), rollups.rollup_daily(raw))
 
 
+def stale_stations(spark: SparkSession, root: str, as_of: str = "2024-07-01 00:00:00+00:00",
+                   threshold_minutes: float = 240) -> DataFrame:
+    """Stations to alert on: the newest raw observation at ``as_of`` is older than the threshold."""
+    return quality.stale_stations(raw_table(spark, root), as_of, threshold_minutes)
+
+
+def select_display_columns(spark: SparkSession, root: str) -> DataFrame:
+    """The dashboard's table: hourly rows of all stations, newest first, in the display columns."""
+    return serving.select_display_columns(hourly_table(spark, root)).orderBy(F.col("local_time").desc(), "station_id")
+
+
 def distinct_stations(spark: SparkSession, root: str) -> DataFrame:
     """The distinct station ids in the raw table."""
     return quality.distinct_stations(raw_table(spark, root))

@@ -27,10 +27,14 @@ def payload_status(payload: Column, body: Column) -> Column:
     without an observations array is ``error_body``; an empty array is
     ``empty``.  A field of the wrong type inside valid JSON only nulls
     that field, so validity is checked on the text when the parser flags it.
+    The parser stops where the document ends; text that follows makes the body
+    invalid, which shows when the body is put into an array before a 0.
     """
     obs = payload.getField("observations")
     corrupt = payload.getField(CORRUPT_COLUMN)
-    invalid = payload.isNull() | (corrupt.isNotNull() & F.get_json_object(body, "$").isNull())
+    alone = F.get_json_object(F.concat(F.lit("["), body, F.lit(",0]")), "$[1]").eqNullSafe("0")
+    readable = F.get_json_object(body, "$").isNotNull()
+    invalid = payload.isNull() | (corrupt.isNotNull() & ~readable) | (~alone & readable)
     return (F.when(invalid, F.lit(UNPARSEABLE))
              .when(obs.isNull(), F.lit(ERROR_BODY))
              .when(F.size(obs) == 0, F.lit(EMPTY))

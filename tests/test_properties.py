@@ -104,5 +104,5 @@ def test_validation_splits_rows_disjointly(spark, root):
 def test_approx_distinct_counts_small_days_exactly(spark):
     rows = [("2024-01-01", f"id{i % 7}") for i in range(50)] + [("2024-01-02", f"x{i}") for i in range(500)]
     df = spark.createDataFrame(rows, "date string, id string").withColumn("date", F.to_date("date"))
-    out = {str(r.date): r.stations for r in climate.approx_distinct_per_day(df).collect()}
+    out = {str(r.date): r.stations for r in climate.distinct_per_day(df).collect()}
     assert out["2024-01-01"] == 7 and abs(out["2024-01-02"] - 500) <= 25
