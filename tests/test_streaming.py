@@ -115,9 +115,33 @@ def test_daily_sales_stream_replay_keeps_totals(spark, data_dir):
     landing, table, ckpt = fresh("landing"), fresh("totals"), fresh("ckpt")
     land(sales, landing, ["sale_timestamp", "order_id"], 3)
     jobs.stream_daily_sales_totals(spark, landing, table, ckpt).awaitTermination()
-    got = {r.sale_date: (r.revenue, r.orders, r.units) for r in spark.read.parquet(table).collect()}
+    got = {r.sale_date: (r.revenue, r.orders, r.units) for r in jobs.read_newest(spark, table).collect()}
     want = {r.sale_date: (r.revenue, r.orders, r.units) for r in
             sales.groupBy("sale_date").agg(F.sum("total_sale").cast("decimal(38,2)").alias("revenue"),
                                            F.count(F.lit(1)).alias("orders"),
                                            F.sum("units_sold").alias("units")).collect()}
     assert got == want
+
+
+def test_a_failed_write_loses_no_sales_totals(spark, data_dir, monkeypatch):
+    sales = spark.read.parquet(os.path.join(data_dir, "sf0.001", "transformer_sales.parquet"))
+    landing, table, ckpt = fresh("landing"), fresh("totals"), fresh("ckpt")
+    land(sales, landing, ["sale_timestamp", "order_id"], 3)
+    write, calls = jobs.overwrite_table, []
+
+    def fail_late(df, location):
+        calls.append(location)
+        if len(calls) == 2:
+            df.limit(1).write.mode("overwrite").option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false") \
+              .parquet(location)
+            raise RuntimeError("stopped for the test")
+        write(df, location)
+
+    monkeypatch.setattr(jobs, "overwrite_table", fail_late)
+    with pytest.raises(Exception):
+        jobs.stream_daily_sales_totals(spark, landing, table, ckpt).awaitTermination()
+    before = jobs.read_newest(spark, table).count()
+    jobs.stream_daily_sales_totals(spark, landing, table, ckpt).awaitTermination()
+    got = jobs.read_newest(spark, table)
+    assert 1 < before < got.count() == sales.select("sale_date").distinct().count()
+    assert got.agg({"orders": "sum"}).first()[0] == sales.count()
