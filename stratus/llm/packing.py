@@ -12,6 +12,7 @@ from __future__ import annotations
 import os
 import re
 from collections.abc import Iterator
+from functools import lru_cache
 from pathlib import Path
 
 import numpy as np
@@ -184,6 +185,12 @@ class Encoder:
         return [b"".join([self.words[w] for w in words]) for words in split]
 
 
+@lru_cache(maxsize=1)
+def encoder(vocabulary: str) -> Encoder:
+    """The encoder of this Python process, which later tasks use again with the words it knows."""
+    return Encoder(vocabulary)
+
+
 def pieces(docs: DataFrame, vocabulary: str, capacity: int = CAPACITY, id_col: str = "doc_id",
            text_col: str = "text") -> DataFrame:
     """doc_id, piece, start, length and ids (binary) of every piece of at most ``capacity`` ids.
@@ -191,7 +198,7 @@ def pieces(docs: DataFrame, vocabulary: str, capacity: int = CAPACITY, id_col: s
     A null or empty text has one piece that holds id 0 alone.
     """
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encode = Encoder(vocabulary)
+        encode = encoder(vocabulary)
         for batch in batches:
             for at in range(0, len(batch), 500):
                 part = batch.iloc[at:at + 500]
