@@ -9,14 +9,16 @@ waste rules out an improvement.  A best-fit packing is the solution to beat.
 
 from __future__ import annotations
 
+import json
 import os
-import re
 from collections.abc import Iterator
 from functools import lru_cache
 from pathlib import Path
 
 import numpy as np
 import pandas as pd
+import regex
+import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -25,7 +27,6 @@ from stratus.sources.tables import read_table
 
 CAPACITY = 2048
 END = b"\0\0\0\0"
-WORDS_TOGETHER = 200
 WORDS_KEPT = 700_000  # words whose ids a task remembers at once; a longer list starts anew
 CHARS_PER_GROUP = 12_000_000
 STEPS = 30_000  # of the search in a group, before the best packing so far is taken
@@ -150,6 +151,55 @@ def complete_bins(lengths: list[int], capacity: int = CAPACITY, steps: int = STE
     return best
 
 
+class WordPieces:
+    """Token ids of many words in one call, for byte-level vocabularies that lower-case words and mark their ends.
+
+    Merging by the rank of the result is the same as merging by the rank of
+    the pair, since each token of such a vocabulary has one pair that makes it
+    and is its own encoding.  A space stands for the end mark, which belongs
+    to the last byte from the start; a line break ends a word.
+    """
+
+    STEPS = ["NFC", "Replace", "Lowercase"], ["Split", "ByteLevel"]
+    SAFE = regex.compile(r"[!-~\xa1-\u012f\u0131-\u024f]+")  # letters that any Unicode version lower-cases alike
+
+    def __init__(self, vocabulary: dict) -> None:
+        model, mark = vocabulary["model"], vocabulary["model"]["end_of_word_suffix"]
+        self.added = [token["content"] for token in vocabulary.get("added_tokens", [])]
+        self.parts = regex.compile(vocabulary["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"])
+        shown = [*range(33, 127), *range(161, 173), *range(174, 256)]  # bytes that stand for themselves in the file
+        byte = {chr(b): b for b in shown} | {
+            chr(256 + k): b for k, b in enumerate(b for b in range(256) if b not in shown)}
+
+        def plain(token: str) -> bytes:
+            return bytes(byte[c] for c in token.removesuffix(mark)) + b" " * token.endswith(mark)
+
+        tokens = [*(c + mark for c in byte), *("".join(pair) for pair in model["merges"]), *byte]
+        self.ids = np.array([model["vocab"][t] for t in tokens], "<u4")
+        self.line = len(tokens) - 256 + list(byte.values()).index(10)
+        self.merges = tiktoken.Encoding("words", pat_str=r"[^ \n]+ |\n", special_tokens={},
+                                        mergeable_ranks={plain(t): k for k, t in enumerate(tokens)})
+
+    @classmethod
+    def fit(cls, vocabulary: dict) -> bool:
+        """Whether the vocabulary is of this kind."""
+        kinds = [[part["type"] for part in (vocabulary.get(step) or {}).get(name, [])]
+                 for step, name in (("normalizer", "normalizers"), ("pre_tokenizer", "pretokenizers"))]
+        return kinds == list(cls.STEPS) and bool(vocabulary["model"].get("end_of_word_suffix"))
+
+    def take(self, word: str) -> bool:
+        """Whether a word can be looked up here; words with special tokens inside can't."""
+        return bool(self.SAFE.fullmatch(word)) and not any(token in word for token in self.added)
+
+    def __call__(self, words: list[str]) -> Iterator[bytes]:
+        """The ids of each word, in order."""
+        marked = self.parts.sub(r"\g<0> ", "\n".join([*words, ""]).lower())
+        found = np.array(self.merges.encode_ordinary(marked), np.int64)
+        ends = np.flatnonzero(found == self.line)
+        data = self.ids[found].tobytes()
+        return (data[4 * a:4 * b] for a, b in zip([0, *(ends[:-1] + 1).tolist()], ends.tolist()))
+
+
 class Encoder:
     """Token ids of whole texts as little-endian unsigned 32-bit numbers.
 
@@ -160,29 +210,25 @@ class Encoder:
 
     def __init__(self, vocabulary: str) -> None:
         self.tokenizer, self.words = Tokenizer.from_str(vocabulary), {}
-        self.last = np.zeros(self.tokenizer.get_vocab_size(), bool)  # ids that end a word, where the vocabulary marks them
-        self.last[[i for token, i in self.tokenizer.get_vocab().items() if token.endswith("</w>")]] = True
-
-    def learn(self, new: list[str]) -> None:
-        """Looks up words; those of letters alone go together, which is faster, and are told apart by their last ids."""
-        plain = [w for w in new if w.isalpha() and w.lower().isalpha()]
-        parts = [plain[k:k + WORDS_TOGETHER] for k in range(0, len(plain), WORDS_TOGETHER)]
-        for part, found in zip(parts, self.tokenizer.encode_batch_fast([" ".join(p) for p in parts], add_special_tokens=False)):
-            ids = np.array(found.ids, dtype="<u4")
-            ends = (4 * (np.flatnonzero(self.last[ids]) + 1)).tolist()
-            if len(ends) == len(part):
-                data = ids.tobytes()
-                self.words.update((w, data[a:b]) for w, a, b in zip(part, [0, *ends], ends))
-        rest = [w for w in new if w not in self.words]
-        for w, found in zip(rest, self.tokenizer.encode_batch_fast(rest, add_special_tokens=False)):
-            self.words[w] = np.array(found.ids, dtype="<u4").tobytes()
+        self.pieces = WordPieces(rules) if WordPieces.fit(rules := json.loads(vocabulary)) else None
+
+    def learn(self, new: list[bytes]) -> None:
+        """Looks up words: the usual ones together, which is faster, and the others by the tokenizer."""
+        usual, others = {}, {}
+        for word in new:
+            text = word.decode("utf-8")
+            (usual if self.pieces and self.pieces.take(text) else others)[word] = text
+        if usual:
+            self.words.update(zip(usual, self.pieces(list(usual.values()))))
+        for word, found in zip(others, self.tokenizer.encode_batch_fast(list(others.values()), add_special_tokens=False)):
+            self.words[word] = np.array(found.ids, dtype="<u4").tobytes()
 
     def __call__(self, texts: list[str]) -> list[bytes]:
-        split = [re.split(r"[ \t-\r]+", t) for t in texts]
+        split = [t.encode("utf-8").split() for t in texts]
         if len(self.words) > WORDS_KEPT:
             self.words = {}
-        self.learn(list({w for words in split for w in words if w not in self.words}))
-        return [b"".join([self.words[w] for w in words]) for words in split]
+        self.learn(list(set().union(*split).difference(self.words)))
+        return [b"".join(map(self.words.__getitem__, words)) for words in split]
 
 
 @lru_cache(maxsize=1)

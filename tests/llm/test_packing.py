@@ -7,7 +7,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from stratus.llm.packing import best_fit, complete_bins, pack, read_vocabulary
+from stratus.llm.packing import Encoder, best_fit, complete_bins, pack, read_vocabulary
 
 
 def fewest(lengths, capacity):
@@ -55,6 +55,18 @@ def test_sequences_hold_every_text(spark):
     assert got["doc_id"].nunique() == len(texts)
 
 
+VOCABULARY = read_vocabulary()
+PLAIN, ENCODER = Tokenizer.from_str(VOCABULARY), Encoder(VOCABULARY)
+LETTERS = "etaoinshrdlu'stllreÉñßÿĀǅªº²½İΣς日e\u0301 \n\x1c\x85\xa0\xad\x7f0123.,!?$%\""
+
+
+@settings(max_examples=500, deadline=None)
+@given(st.lists(st.text(LETTERS, max_size=40) | st.just("a<|endoftext|>b") | st.text(st.characters(exclude_categories=["Cs"]), max_size=15), max_size=8))
+def test_words_have_the_ids_of_the_tokenizer(texts):
+    found = PLAIN.encode_batch(texts, add_special_tokens=False)
+    assert [np.frombuffer(ids, "<u4").tolist() for ids in ENCODER(texts)] == [f.ids for f in found]
+
+
 def test_no_documents(spark):
     assert "TOKENIZER_DIR" in os.environ
     assert pack(spark.createDataFrame([], "doc_id long, text string"), read_vocabulary()).count() == 0
