@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stratus.operators import sales
-from stratus.session import scratch_location
-from stratus.sources.tables import export_csv, read_csv_text, read_table
+from stratus.session import cut_lineage, drop_scratch, scratch_location
+from stratus.sources.tables import append_table, export_csv, read_csv_text, read_table
 
 AS_OF_DATE = "2024-06-15"
 APPEND_CUTOFF = "2024-10-01T00:00:00Z"
@@ -47,10 +47,18 @@ def export_top_reps_csv(spark: SparkSession, root: str, as_of: str = AS_OF_DATE,
     return back.select(*[F.col(f"`{label}`").alias(name) for name, label in sales.TOP_REPS_LABELS.items()])
 
 
+def append_to_sales(spark: SparkSession, batch: DataFrame, location: str) -> DataFrame:
+    """Append new sales to the stored table with ids that go on from its largest; returns the appended rows."""
+    rows = cut_lineage(sales.append_orders(spark.read.parquet(location), batch))
+    append_table(rows, location)
+    return rows
+
+
 def append_sales_orders(spark: SparkSession, root: str, cutoff: str = APPEND_CUTOFF) -> DataFrame:
-    """Rows appended for sales at or after ``cutoff`` onto the earlier ones."""
-    table = sales_table(spark, root)
+    """Store the sales before ``cutoff``, append the later ones to that table and return what was appended."""
+    table, location = sales_table(spark, root), scratch_location(spark, "sales")
     c = F.lit(cutoff).cast("timestamp")
-    target = table.filter(F.col("sale_timestamp") < c)
-    batch = table.filter(F.col("sale_timestamp") >= c)
-    return sales.append_orders(target, batch)
+    table.filter(F.col("sale_timestamp") < c).write.parquet(location)
+    appended = append_to_sales(spark, table.filter(F.col("sale_timestamp") >= c), location)
+    drop_scratch(spark, location)
+    return appended

@@ -13,7 +13,9 @@ from pyspark.sql import functions as F
 from stratus.functions.moisture import dew_point
 from stratus.functions.units import f_to_c
 from stratus.operators import keyed, quality, rollups, serving
+from stratus.plans import refresh
 from stratus.schemas import RAW_COLUMNS, RAW_KEY
+from stratus.session import cut_lineage, scratch_location
 from stratus.sources import pws
 from stratus.sources.tables import read_table
 
@@ -166,10 +168,16 @@ def derive_dewpoint(spark: SparkSession, root: str) -> DataFrame:
                       dew_point(f_to_c(F.col("avg_temp")), F.col("avg_humidity")).alias("dewpoint_c"))
 
 
-def validate_raw_observations(spark: SparkSession, root: str) -> DataFrame:
-    """Raw rows that fail the value checks, with the reasons."""
-    _, quarantined = quality.split_valid(raw_table(spark, root))
-    return quarantined.select("station_id", "local_time", "reasons")
+def validate_raw_observations(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
+    """Store raw rows that pass the value checks as ``clean``, the others as ``quarantine``; returns the latter.
+
+    Both tables lie below ``warehouse``, a scratch folder by default.
+    """
+    warehouse = warehouse or scratch_location(spark, "validated")
+    clean, quarantined = quality.split_valid(cut_lineage(raw_table(spark, root)))
+    clean.write.parquet(f"{warehouse}/clean")
+    quarantined.write.parquet(f"{warehouse}/quarantine")
+    return spark.read.parquet(f"{warehouse}/quarantine").select("station_id", "local_time", "reasons")
 
 
 def _split_by_landing(spark: SparkSession, root: str, cutoff: str):
@@ -179,11 +187,11 @@ def _split_by_landing(spark: SparkSession, root: str, cutoff: str):
 
 
 def insert_new_observations(spark: SparkSession, root: str, cutoff: str = LANDING_CUTOFF) -> DataFrame:
-    """Raw table of earlier files, plus the later files' new keys (stored rows win)."""
-    earlier, later = _split_by_landing(spark, root, cutoff)
-    target = pws.raw_observations(earlier)
-    batch = pws.raw_observations(later)
-    return keyed.insert_new_keys(target, batch, RAW_KEY)
+    """The stored raw table of earlier files after the later files' new keys were appended (stored rows win)."""
+    location = scratch_location(spark, "weather-raw")
+    for files in _split_by_landing(spark, root, cutoff):
+        refresh.insert_raw(spark, pws.raw_observations(files), location)
+    return refresh.read_raw(spark, location).select(*RAW_COLUMNS)
 
 
 def upsert_hourly_rollup(spark: SparkSession, root: str, cutoff: str = LANDING_CUTOFF) -> DataFrame:
