@@ -70,3 +70,22 @@ def distinct_per_day(ids: DataFrame) -> DataFrame:
     """
     rows = ids.filter(F.col("date").isNotNull() & F.col("id").isNotNull())
     return rows.select("date", "id").distinct().groupBy("date").agg(F.count(F.lit(1)).alias("stations"))
+
+
+def monthly_summary(raw: DataFrame) -> DataFrame:
+    """Per station and month: temperatures, the first dates of their extremes, peak gust and rain.
+
+    ``total_precip`` is a running total of the day, so a day's rain is its
+    highest value.  Figures without a value are null; ``rain_days`` is 0 then.
+    """
+    days = raw.groupBy("station_id", F.to_date("local_time").alias("date")).agg(
+        F.avg("avg_temp").alias("mean"), F.max("avg_temp").alias("high"), F.min("avg_temp").alias("low"),
+        F.max("avg_wnd_gust").alias("gust"), F.max("total_precip").alias("rain"))
+    month = F.trunc("date", "month").alias("month")
+    hottest = F.when(F.col("high").isNotNull(), F.struct(-F.col("high"), "date"))
+    coldest = F.when(F.col("low").isNotNull(), F.struct("low", "date"))
+    return days.groupBy("station_id", month).agg(
+        F.count(F.lit(1)).alias("days"), F.avg("mean").alias("temp_mean"), F.avg("high").alias("temp_mean_high"),
+        F.avg("low").alias("temp_mean_low"), F.max("high").alias("temp_max"), F.min_by("date", hottest).alias("temp_max_date"),
+        F.min("low").alias("temp_min"), F.min_by("date", coldest).alias("temp_min_date"),
+        F.max("gust").alias("wind_gust_max"), F.sum("rain").alias("rainfall"), F.count_if(F.col("rain") > 0).alias("rain_days"))

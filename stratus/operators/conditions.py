@@ -6,6 +6,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from stratus.functions.times import utc_date
+from stratus.operators.keyed import first_by_key
+from stratus.operators.sequence import fill_forward
+from stratus.session import cut_lineage
 
 
 def latest_order():
@@ -76,3 +80,40 @@ def rapid_table_rows(rapid: DataFrame, registry: DataFrame) -> DataFrame:
                                                               F.col("request_id").asc_nulls_last())
     keyed = named.filter(F.col("station_id").isNotNull() & F.col("local_time").isNotNull())
     return keyed.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") == 1).drop("_rn")
+
+
+# Field of the current conditions -> raw column that stands in for it.
+STORED_FIELDS = {
+    "station_id": "station_id", "timestamp_local": "local_time", "timestamp_utc": "utc_time", "temp": "avg_temp",
+    "humidity": "avg_humidity", "dew_point": "avg_dewpt", "wind_speed": "avg_wnd_spd", "wind_gust": "avg_wnd_gust",
+    "wind_chill": "avg_wnd_chill", "heat_index": "avg_heat_indx", "pressure": "pressure_max", "precip": "precip_rate",
+    "precip_total": "total_precip", "uv": "uv_max", "solar_radiation": "solar_rad_max", "wind_dir": "avg_wnd_dir",
+}
+
+
+def with_stored_fallback(current: DataFrame, raw: DataFrame) -> DataFrame:
+    """Current conditions in which expired rows take the station's latest stored observation, flagged ``fallback``.
+
+    Stations match without regard to case and surrounding white space.  Only
+    observations at or before the request count; of several at one instant,
+    the latest local time wins, then the smallest station id.  Requests and
+    observations are merged in time order, so a request is never joined to a
+    station's whole history.
+    """
+    def code(c):
+        return F.upper(F.regexp_replace(c, r"^\s+|\s+$", ""))
+
+    stored = first_by_key(raw.withColumn("code", code("station_id")), ["code", "utc_time"],
+                          [F.col("local_time").desc(), F.col("station_id")])
+    stored = stored.select("code", F.col("utc_time").alias("at"), F.lit(None).cast("long").alias("request_id"),
+                           F.struct(*[F.col(c).alias(f) for f, c in STORED_FIELDS.items()]).alias("seen"))
+    asked = current.filter("expired").select(code("station_id").alias("code"), F.col("requested_at").alias("at"), "request_id")
+    stored = stored.join(asked.select("code").distinct(), "code", "left_semi")
+    rows = cut_lineage(stored.unionByName(asked, allowMissingColumns=True).withColumn("day", utc_date(F.col("at"))))
+    found = (fill_forward(rows, ["code"], "day", ["at", "request_id"], "seen", "latest")
+             .filter(F.col("request_id").isNotNull() & F.col("latest").isNotNull()).select("request_id", "latest"))
+    use = F.col("latest").isNotNull()
+    return (current.join(found, "request_id", "left")
+                   .withColumns({f: F.when(use, F.col(f"latest.{f}")).otherwise(F.col(f)) for f in STORED_FIELDS}
+                                | {"fallback": use})
+                   .drop("latest"))

@@ -5,19 +5,16 @@ before ``t - lead``.  Features are found with bucketed as-of lookups (see
 :mod:`stratus.operators.sequence`):
 
 * ``p0``: the latest reading at or before ``t - lead`` (the persistence forecast),
-* ``trend``: ``p0`` minus the latest reading at or before ``t - 2 * lead``,
-* ``clim``: the station's mean change over ``lead`` into t's UTC hour of
-  day, learned from training rows only.
+* ``trend``: ``p0`` minus the latest reading at or before ``t - 2 * lead``.
 
-The correction ``y - p0 = b0 + b1 * trend + b2 * clim`` is fitted by
-least squares from sums computed in one distributed aggregate; the 3x3
-normal equations are solved locally.  All-zero coefficients are the
-persistence forecast, so the fit never does worse than it on training data.
+The correction ``y - p0 = b * trend`` is fitted by ridge regression on
+training rows, from sums that one distributed aggregate returns.  The penalty
+weighs as much as ``PRIOR_ROWS`` rows that say "no correction", so a short
+history stays close to persistence.
 """
 
 from __future__ import annotations
 
-import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -25,7 +22,7 @@ from stratus.functions.times import utc_date
 from stratus.operators.sequence import fill_forward
 from stratus.session import cut_lineage
 
-RIDGE = 1e-6
+PRIOR_ROWS = 100
 
 
 def _shift(ts, minutes: int):
@@ -56,24 +53,11 @@ def asof_features(records: DataFrame, lead_minutes: int = 60) -> DataFrame:
 def forecast_air_temp(records: DataFrame, cutoff: str, lead_minutes: int = 60) -> DataFrame:
     """Predictions for readings at or after ``cutoff`` that have history a lead earlier."""
     c = F.lit(cutoff).cast("timestamp")
-    feats = asof_features(records, lead_minutes).filter(F.col("p0").isNotNull()) \
-        .withColumn("hod", F.floor(F.pmod(F.unix_seconds("time_utc"), F.lit(86400)) / 3600).cast("int"))
     # The features feed both the fit and the predictions; materialise them once.
-    feats = cut_lineage(feats)
-    train = feats.filter(F.col("time_utc") < c)
-    clim = train.groupBy("station_id", "hod").agg(F.avg(F.col("y") - F.col("p0")).alias("clim"))
-    with_clim = feats.join(clim, ["station_id", "hod"], "left").withColumn("clim", F.coalesce("clim", F.lit(0.0)))
-    fit = with_clim.filter(F.col("time_utc") < c).withColumn("r", F.col("y") - F.col("p0"))
-    names = ["one", "trend", "clim"]
-    fit = fit.withColumn("one", F.lit(1.0))
-    sums = fit.agg(*[F.sum(F.col(a) * F.col(b)).alias(f"{a}__{b}") for a in names for b in names],
-                   *[F.sum(F.col(a) * F.col("r")).alias(f"{a}__r") for a in names]).first()
-    coef = np.zeros(3)
-    if sums is not None and sums["one__one"]:
-        xtx = np.array([[sums[f"{a}__{b}"] for b in names] for a in names], dtype=float)
-        xty = np.array([sums[f"{a}__r"] for a in names], dtype=float)
-        coef = np.linalg.solve(xtx + RIDGE * np.eye(3), xty)
-    test = with_clim.filter(F.col("time_utc") >= c)
-    pred = (F.col("p0") + F.lit(float(coef[0])) + F.lit(float(coef[1])) * F.col("trend")
-            + F.lit(float(coef[2])) * F.col("clim"))
-    return test.select("station_id", "time_utc", pred.alias("predicted_atmp"))
+    feats = cut_lineage(asof_features(records, lead_minutes).filter(F.col("p0").isNotNull()))
+    sums = feats.filter(F.col("time_utc") < c).agg(
+        F.count(F.lit(1)).alias("n"), F.sum(F.col("trend") * F.col("trend")).alias("xx"),
+        F.sum(F.col("trend") * (F.col("y") - F.col("p0"))).alias("xy")).first()
+    slope = sums["xy"] / (sums["xx"] * (1 + PRIOR_ROWS / sums["n"])) if sums["xx"] else 0.0
+    return feats.filter(F.col("time_utc") >= c).select(
+        "station_id", "time_utc", (F.col("p0") + F.lit(float(slope)) * F.col("trend")).alias("predicted_atmp"))

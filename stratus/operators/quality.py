@@ -77,6 +77,30 @@ def split_valid(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
     return clean, quarantined
 
 
+# Physical bounds of raw measures: Fahrenheit, percent, inches of mercury, mph.  None: no bound.
+RANGES = {
+    "avg_temp": (-60, 135), "temp_max": (-60, 135), "temp_min": (-60, 135),
+    "avg_humidity": (0, 100), "humidity_max": (0, 100), "humidity_min": (0, 100),
+    "pressure_max": (25, 32.5), "pressure_min": (25, 32.5),
+    "avg_wnd_spd": (0, None), "wnd_spd_max": (0, None), "wnd_spd_min": (0, None),
+    "avg_wnd_gust": (0, None), "wnd_gust_max": (0, None), "wnd_gust_min": (0, None),
+}
+
+
+def range_checks(raw: DataFrame) -> DataFrame:
+    """Per station, local day and measure: its readings and how many lie outside its bounds.
+
+    A value on a bound is inside and null is no reading.  Measures without a
+    reading outside have no row.
+    """
+    counts = [F.struct(F.lit(name).alias("measure"), F.count(name).alias("readings"),
+                       F.count_if(F.col(name) < low).alias("below"),
+                       (F.lit(0).cast("long") if high is None else F.count_if(F.col(name) > high)).alias("above"))
+              for name, (low, high) in RANGES.items()]
+    return (raw.groupBy("station_id", F.to_date("local_time").alias("day")).agg(F.array(*counts).alias("counts"))
+               .select("station_id", "day", F.inline("counts")).filter("below + above > 0"))
+
+
 def stale_stations(raw: DataFrame, as_of: str, threshold_minutes: float) -> DataFrame:
     """Stations last seen more than the threshold before the instant ``as_of`` (UTC), with the age in whole minutes.
 

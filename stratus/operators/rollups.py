@@ -100,3 +100,29 @@ def rollup_basic(obs: DataFrame, grain: str = "hourly") -> DataFrame:
     keyed = obs.filter(F.col("station_id").isNotNull() & F.col("local_time").isNotNull())
     return keyed.groupBy("station_id", bucket.alias(name)).agg(
         *[funcs[fn](F.col(src)).cast("double").alias(out) for out, fn, src in BASIC_MEASURES])
+
+
+# How a daily measure follows from hourly ones; measures not listed keep their name and function.
+FROM_HOURLY = {"temp_low": "temp_min", "temp_high": "temp_max",
+               "wind_speed_low": "wind_speed_min", "wind_speed_high": "wind_speed_max"}
+TOLERANCE = 1e-6
+
+
+def daily_from_hourly(hourly: DataFrame) -> DataFrame:
+    """Daily rollup of hourly rows.  Every hour weighs the same in a mean, however many readings it had."""
+    measures = [(out, fn, FROM_HOURLY.get(out, out)) for out, fn, _ in DAILY_MEASURES]
+    return (hourly.groupBy("station_id", F.col("day").alias("date")).agg(*measure_columns(measures))
+                  .withColumn("local_time", midnight_ntz(F.col("date"))).withColumn("day", F.col("date"))
+                  .select(*DAILY_COLUMNS))
+
+
+def compare_daily(daily: DataFrame, other: DataFrame) -> DataFrame:
+    """``daily`` with ``differs``: sorted names of measures that aren't equal in ``other``, null against a value included."""
+    names = sorted(name for name, _, _ in DAILY_MEASURES)
+    differs = F.array(*[
+        F.when(F.col(n).isNull() != F.col(f"other.{n}").isNull(), F.lit(n))
+         .when(~F.col(n).eqNullSafe(F.col(f"other.{n}")) & (F.abs(F.col(n) - F.col(f"other.{n}")) > TOLERANCE), F.lit(n))
+        for n in names])
+    packed = other.select("station_id", "date", F.struct(*names).alias("other"))
+    return (daily.join(packed, ["station_id", "date"], "left")
+                 .select(*DAILY_COLUMNS, F.array_compact(differs).alias("differs")))

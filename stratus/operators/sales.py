@@ -137,3 +137,22 @@ def daily_totals(sales: DataFrame) -> DataFrame:
     return sales.groupBy("sale_date").agg(
         F.sum("total_sale").cast(MONEY).alias("revenue"), F.count(F.lit(1)).alias("orders"),
         F.sum("units_sold").cast("long").alias("units"))
+
+
+def monthly_report(sales: DataFrame) -> DataFrame:
+    """Per month, region and product type: sales, units, revenue, its change on the month before and its share.
+
+    Rows that are equal in every column are one sale inserted repeatedly.  A
+    month without a sale counts as revenue 0 for the month after it.
+    """
+    group = ["month", "region", "product_type"]
+    months = (sales.distinct().groupBy(F.trunc("sale_date", "month").alias("month"), "region", "product_type")
+                   .agg(F.count(F.lit(1)).alias("orders"), F.sum("units_sold").alias("units"),
+                        F.sum("total_sale").cast("decimal(38,2)").alias("revenue")))
+    earlier = Window.partitionBy("region", "product_type").orderBy("month")
+    follows = F.lag("month").over(earlier) == F.add_months("month", -1)
+    before = F.coalesce(F.when(follows, F.lag("revenue").over(earlier)), F.lit(0).cast("decimal(38,2)"))
+    total = F.sum("revenue").over(Window.partitionBy("month")).cast("double")
+    return months.select(*group, "orders", "units", "revenue",
+                         (F.col("revenue") - before).cast("decimal(38,2)").alias("revenue_change"),
+                         F.when(total != 0, F.col("revenue").cast("double") / total).alias("share_of_month"))

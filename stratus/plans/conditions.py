@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from stratus.operators import conditions, keyed
 from stratus.schemas import RAPID_FIELDS
 from stratus.session import scratch_location
-from stratus.sources import current
+from stratus.sources import current, pws
 from stratus.sources.tables import append_table, read_location, read_table
 
 RAPID_COLUMNS = [name for _, name, _ in RAPID_FIELDS]
@@ -56,3 +56,10 @@ def load_rapid_observations(spark: SparkSession, root: str, location: str | None
     load_rapid_into(spark, requests, registry, location)
     load_rapid_into(spark, requests, registry, location)
     return spark.read.parquet(location).select(*RAPID_COLUMNS)
+
+
+def current_conditions_fallback(spark: SparkSession, root: str) -> DataFrame:
+    """Current conditions per request; expired ones show the station's latest stored observation."""
+    live = current.current_conditions(requests_table(spark, root))
+    raw = pws.raw_observations(read_table(spark, root, "pws_files"))
+    return conditions.with_stored_fallback(live, raw).select(*current.CURRENT_COLUMNS)

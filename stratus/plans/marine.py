@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from stratus.functions.moisture import relative_humidity
 from stratus.operators import keyed, marine
+from stratus.plans.refresh import days_in
 from stratus.session import cut_lineage, scratch_location
 from stratus.sources import buoy, metar
 from stratus.sources.tables import overwrite_partitions, read_location, read_table
@@ -16,6 +19,7 @@ from stratus.functions.times import utc_date
 AS_OF_UTC = "2024-06-01T00:00:00Z"
 WINDOW_HOURS = 24 * 365
 INGESTED_AT = "2025-01-01T00:00:00Z"
+AIRPORT_CUTOFF = "2024-07-01T00:00:00Z"
 
 
 def buoy_records(spark: SparkSession, root: str) -> DataFrame:
@@ -82,23 +86,21 @@ WATER_SCHEMA = T.StructType([T.StructField("station_id", T.StringType()), T.Stru
                             + [T.StructField("ingested_at", T.TimestampType())])
 
 
-def merge_buoy_table(spark: SparkSession, batch: DataFrame, location: str, schema: T.StructType,
+def merge_by_time(spark: SparkSession, batch: DataFrame, location: str, schema: T.StructType,
                      ingested_at: str) -> None:
-    """Merge a batch into a stored buoy table on (station_id, time_utc).
+    """Merge a batch into a stored table on (station_id, time_utc).
 
     The table is partitioned by UTC date; only the dates the batch touches
-    are rewritten.  An empty batch changes nothing.
+    are read and rewritten.  An empty batch changes nothing.
     """
+    conformed = cut_lineage(keyed.conform_to_schema(batch, schema, ingested_at))
+    days = days_in(conformed.select(utc_date(F.col("time_utc")).alias("obs_date")), "obs_date")
+    if not days:
+        return
     stored = read_location(spark, location)
-    target = (stored.drop("obs_date") if stored is not None
+    target = (stored.filter(F.col("obs_date").isin(days)).drop("obs_date") if stored is not None
               else spark.createDataFrame([], schema))
-    conformed = keyed.conform_to_schema(batch, schema, ingested_at)
-    keyed.assert_unique_keys(conformed, ["station_id", "time_utc"])
-    touched = conformed.select(utc_date(F.col("time_utc")).alias("obs_date")).distinct()
-    if touched.isEmpty():
-        return
-    target_part = target.withColumn("obs_date", utc_date(F.col("time_utc"))).join(touched, "obs_date", "left_semi")
-    merged = keyed.merge_into(target_part.drop("obs_date"), conformed, ["station_id", "time_utc"], ingested_at)
+    merged = keyed.merge_into(target, conformed, ["station_id", "time_utc"], ingested_at)
     merged = cut_lineage(merged.withColumn("obs_date", utc_date(F.col("time_utc"))))
     overwrite_partitions(merged, location, ["obs_date"])
 
@@ -106,13 +108,46 @@ def merge_buoy_table(spark: SparkSession, batch: DataFrame, location: str, schem
 def load_buoy_tables_into(spark: SparkSession, records: DataFrame, air_location: str, water_location: str,
                           ingested_at: str = INGESTED_AT) -> None:
     """Split records into the air table and the minute-10 water table and merge both."""
-    merge_buoy_table(spark, marine.air_batch(records), air_location, AIR_SCHEMA, ingested_at)
-    merge_buoy_table(spark, marine.water_batch(records), water_location, WATER_SCHEMA, ingested_at)
+    records = cut_lineage(records)  # parsed once for both tables
+    merge_by_time(spark, marine.air_batch(records), air_location, AIR_SCHEMA, ingested_at)
+    merge_by_time(spark, marine.water_batch(records), water_location, WATER_SCHEMA, ingested_at)
 
 
 def load_buoy_tables(spark: SparkSession, root: str, ingested_at: str = INGESTED_AT) -> DataFrame:
     """Load into fresh tables and return the air table after the merge."""
     base = scratch_location(spark, "buoy-tables")
-    records = buoy_records(spark, root)
-    load_buoy_tables_into(spark, records, f"{base}/air", f"{base}/water", ingested_at)
+    load_buoy_tables_into(spark, buoy_records(spark, root), f"{base}/air", f"{base}/water", ingested_at)
     return spark.read.parquet(f"{base}/air").select(*AIR_SCHEMA.fieldNames())
+
+
+def buoy_air_table_freshness(spark: SparkSession, root: str) -> DataFrame:
+    """Latest time and row count per buoy in the stored air and water tables."""
+    base = scratch_location(spark, "buoy-tables")
+    tables = {"pacific_ocean_air": f"{base}/air", "pacific_ocean_water": f"{base}/water"}
+    load_buoy_tables_into(spark, buoy_records(spark, root), *tables.values())
+    rows = [table.select(F.lit(name).alias("table_name"), "station_id", "time_utc")
+            for name, at in tables.items() if (table := read_location(spark, at)) is not None]
+    if not rows:
+        rows = [spark.createDataFrame([], "table_name string, station_id string, time_utc timestamp")]
+    return (reduce(DataFrame.unionByName, rows).groupBy("table_name", "station_id")
+            .agg(F.max("time_utc").alias("latest"), F.count(F.lit(1)).alias("row_count")))
+
+
+AIRPORT_SCHEMA = T.StructType([T.StructField("station_id", T.StringType()), T.StructField("time_utc", T.TimestampType())]
+                              + [T.StructField(c, T.DoubleType()) for c in metar.METAR_COLUMNS[3:]]
+                              + [T.StructField("ingested_at", T.TimestampType())])
+
+
+def load_airport_reports_into(spark: SparkSession, reports: DataFrame, location: str, ingested_at: str) -> None:
+    """Normalise airport reports and merge them into the stored table; a matched row takes all new values."""
+    merge_by_time(spark, metar.normalize_metar(reports), location, AIRPORT_SCHEMA, ingested_at)
+
+
+def load_airport_table(spark: SparkSession, root: str, cutoff: str = AIRPORT_CUTOFF) -> DataFrame:
+    """The airport table after a load of the reports fetched before ``cutoff`` and one of the others."""
+    location = scratch_location(spark, "airports")
+    reports, c = read_table(spark, root, "metar_reports"), F.lit(cutoff).cast("timestamp")
+    load_airport_reports_into(spark, reports.filter(F.col("fetched_at") < c), location, cutoff)
+    load_airport_reports_into(spark, reports.filter(F.col("fetched_at") >= c), location, INGESTED_AT)
+    table = read_location(spark, location)
+    return spark.createDataFrame([], AIRPORT_SCHEMA) if table is None else table.select(*AIRPORT_SCHEMA.fieldNames())

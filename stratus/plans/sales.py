@@ -62,3 +62,8 @@ def append_sales_orders(spark: SparkSession, root: str, cutoff: str = APPEND_CUT
     appended = append_to_sales(spark, table.filter(F.col("sale_timestamp") >= c), location)
     drop_scratch(spark, location)
     return appended
+
+
+def sales_monthly_report(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly revenue per region and product type, with its change and its share of the month."""
+    return sales.monthly_report(sales_table(spark, root))

@@ -12,10 +12,10 @@ from pyspark.sql import functions as F
 
 from stratus.functions.moisture import dew_point
 from stratus.functions.units import f_to_c
-from stratus.operators import keyed, quality, rollups, serving
-from stratus.plans import refresh
+from stratus.operators import climate, keyed, quality, rollups, serving
+from stratus.plans import maintenance, refresh
 from stratus.schemas import RAW_COLUMNS, RAW_KEY
-from stratus.session import cut_lineage, scratch_location
+from stratus.session import cut_lineage, drop_scratch, scratch_location
 from stratus.sources import pws
 from stratus.sources.tables import read_table
 
@@ -194,37 +194,63 @@ def insert_new_observations(spark: SparkSession, root: str, cutoff: str = LANDIN
     return refresh.read_raw(spark, location).select(*RAW_COLUMNS)
 
 
+def store_files(spark: SparkSession, files: DataFrame, warehouse: str) -> None:
+    """Add the observations of landed files to a warehouse's raw table and recompute the rollups of their days."""
+    at, batch = refresh.table_locations(warehouse), cut_lineage(pws.raw_observations(files))
+    refresh.insert_raw(spark, batch, at["raw"])
+    refresh.refresh_rollups(spark, batch.select(F.to_date("local_time").alias("day")), at)
+
+
 def upsert_hourly_rollup(spark: SparkSession, root: str, cutoff: str = LANDING_CUTOFF) -> DataFrame:
-    """Hourly table of earlier files, with the buckets that later files touch recomputed."""
-    earlier, later = _split_by_landing(spark, root, cutoff)
-    target = rollups.rollup_hourly(pws.raw_observations(earlier))
-    all_raw = pws.raw_observations(landed_files(spark, root))
-    touched = (pws.flatten_observations(later).filter(F.col("station_id").isNotNull()
-                                                       & F.col("local_time").isNotNull())
-               .select("station_id", F.to_date("local_time").alias("day")).distinct())
-    batch = rollups.rollup_hourly(all_raw).join(touched, ["station_id", "day"], "left_semi")
-    return keyed.upsert(target, batch, ["station_id", "hour"])
-
-
-def delete_stations_tables(spark: SparkSession, root: str, stations: list[str]) -> dict[str, DataFrame]:
-    """The raw, hourly and daily tables without the listed stations."""
-    raw = raw_table(spark, root)
-    tables = {"weather_raw": raw, "weather_hourly": rollups.rollup_hourly(raw),
-              "weather_daily": rollups.rollup_daily(raw)}
-    return keyed.delete_keys(tables, "station_id", stations)
+    """The stored hourly table of earlier files after the days that later files touch were rewritten."""
+    warehouse = scratch_location(spark, "warehouse")
+    for files in _split_by_landing(spark, root, cutoff):
+        store_files(spark, files, warehouse)
+    return refresh.read_hourly(spark, refresh.table_locations(warehouse)["hourly"])
 
 
 def delete_stations(spark: SparkSession, root: str, stations: list[str] | None = None) -> DataFrame:
-    """The raw table without the listed stations (default: the registry's first station)."""
-    stations = stations if stations is not None else [first_registered_station(spark, root)]
-    return delete_stations_tables(spark, root, stations)["weather_raw"]
+    """Delete stations from the stored raw, hourly and daily tables (default: the registry's first); returns raw."""
+    old, new = scratch_location(spark, "warehouse"), scratch_location(spark, "warehouse")
+    store_files(spark, landed_files(spark, root), old)
+    maintenance.delete_stations_from(spark, old, new,
+                                     stations if stations is not None else [first_registered_station(spark, root)])
+    drop_scratch(spark, old)
+    return refresh.read_raw(spark, refresh.table_locations(new)["raw"]).select(*RAW_COLUMNS)
 
 
 def backfill_time_columns(spark: SparkSession, root: str) -> DataFrame:
-    """The raw table with its hour and day columns filled where null."""
-    return keyed.backfill_time_columns(raw_table(spark, root), "raw").select(*RAW_COLUMNS, "hour", "day")
+    """Fill null time columns of the stored raw, hourly and daily tables; returns raw with its hour and day."""
+    old, new = scratch_location(spark, "warehouse"), scratch_location(spark, "warehouse")
+    store_files(spark, landed_files(spark, root), old)
+    maintenance.backfill_times_of(spark, old, new)
+    drop_scratch(spark, old)
+    return spark.read.parquet(refresh.table_locations(new)["raw"]).select(*RAW_COLUMNS, "hour", "day")
 
 
 def drop_hourly_solar_uv(spark: SparkSession, root: str) -> DataFrame:
     """The hourly table without the solar and UV maximum columns."""
     return keyed.drop_columns(hourly_table(spark, root), ["solar_rad_max", "uv_max"])
+
+
+def station_range_checks(spark: SparkSession, root: str) -> DataFrame:
+    """Per station, day and measure with readings outside physical bounds, how many lie below and above."""
+    return quality.range_checks(raw_table(spark, root))
+
+
+def daily_from_hourly_rollup(spark: SparkSession, root: str) -> DataFrame:
+    """Daily rollup of the hourly table, with the names of measures that differ from the rollup of raw rows."""
+    raw = raw_table(spark, root)
+    return rollups.compare_daily(rollups.daily_from_hourly(rollups.rollup_hourly(raw)), rollups.rollup_daily(raw))
+
+
+def monthly_climate_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly temperatures with the dates of their extremes, peak gust and true rainfall per station."""
+    return climate.monthly_summary(raw_table(spark, root))
+
+
+def ingest_run_audit(spark: SparkSession, root: str, location: str | None = None) -> DataFrame:
+    """Write the audit table of landing runs (files, failures, new and repeated observations) and return it."""
+    location = location or scratch_location(spark, "run-audit")
+    pws.run_audit(landed_files(spark, root)).write.parquet(location)
+    return spark.read.parquet(location)

@@ -33,7 +33,13 @@ def day_file_glob(root: str, stations: list[str], as_of: str, days: int = 3) ->
 
 
 def read_station_days(spark: SparkSession, root: str, stations: list[str], as_of: str, days: int = 3) -> DataFrame:
-    """Records of the last ``days`` day files of each station; missing or unreadable files are skipped."""
+    """Records of the last ``days`` day files of each station; missing or unreadable files are skipped.
+
+    A missing ``root`` is an error, so a wrong path doesn't pass for a quiet day.
+    """
+    folder = spark._jvm.org.apache.hadoop.fs.Path(root)
+    if not folder.getFileSystem(spark._jsc.hadoopConfiguration()).exists(folder):
+        raise FileNotFoundError(root)
     empty = spark.createDataFrame([], FLAT_DAY_SCHEMA).withColumn("station_id", F.lit(None).cast("string")) \
         .withColumn("file_date", F.lit(None).cast("date"))
     if not stations:

@@ -15,6 +15,7 @@ from pyspark.sql import types as T
 from stratus.functions.units import nan_to_null
 from stratus.schemas import (CORRUPT_COLUMN, DAY_FILE_FIELDS, HISTORY_PAYLOAD, JSON_OPTIONS, RAW_COLUMNS,
                              RAW_FIELDS, RAW_KEY)
+from stratus.session import cut_lineage
 
 WITH_OBSERVATIONS, EMPTY, ERROR_BODY, UNPARSEABLE = "with_observations", "empty", "error_body", "unparseable"
 FILE_ORDER = ["landed_at", "file_path", "file_id", "pos"]
@@ -141,3 +142,32 @@ def day_file_rows(files: DataFrame) -> DataFrame:
     rows = exploded.select("file_id", "file_path", "landed_at", F.col("pos").cast("int").alias("pos"),
                            *project_mapping("obs", DAY_FILE_FIELDS))
     return first_landed(rows, ["station_id", "local_time"]).select(*[n for _, n, _ in DAY_FILE_FIELDS])
+
+
+def run_audit(files: DataFrame) -> DataFrame:
+    """Per landing run: files, failed files, and how many observations were new, repeated or without a key.
+
+    The run is the second part of a file's path, null for paths without one.
+    An observation is new if it is the copy that the raw table keeps.
+    """
+    parsed = parse_landed_files(files.select("file_id", "file_path", "landed_at", "body"))
+    key = [(path, name, dtype) for path, name, dtype in RAW_FIELDS if name in RAW_KEY]
+    observations = F.when(F.col("status") == WITH_OBSERVATIONS, F.col("_payload.observations"))
+    # A file without observations keeps one row, whose position is null.
+    rows = cut_lineage(
+        parsed.select("file_id", "file_path", "landed_at", "status", F.posexplode_outer(observations).alias("pos", "obs"))
+              .select("file_id", "file_path", "landed_at", "status", "pos", *project_mapping("obs", key),
+                      F.when(F.col("file_path").rlike("^[^/]*/[^/]*/"), F.split("file_path", "/")[1]).alias("run")))
+    has_key = F.col("station_id").isNotNull() & F.col("local_time").isNotNull()
+    first_row = F.coalesce(F.col("pos"), F.lit(0)) == 0
+    runs = rows.groupBy("run").agg(
+        F.count_if(first_row).alias("files"),
+        F.count_if(first_row & F.col("status").isin(UNPARSEABLE, ERROR_BODY)).alias("failed_files"),
+        F.count("pos").alias("observations"), F.count_if(F.col("pos").isNotNull() & ~has_key).alias("without_key"),
+        F.min("landed_at").alias("first_landed_at"), F.max("landed_at").alias("last_landed_at"))
+    kept = first_landed(rows, RAW_KEY).groupBy(F.col("run").alias("kept_run")).agg(F.count(F.lit(1)).alias("kept"))
+    inserted = F.coalesce(F.col("kept"), F.lit(0))
+    return runs.join(kept, F.col("run").eqNullSafe(F.col("kept_run")), "left").select(
+        "run", "files", "failed_files", "observations", inserted.alias("inserted"),
+        (F.col("observations") - F.col("without_key") - inserted).alias("repeated"), "without_key",
+        "first_landed_at", "last_landed_at")
