@@ -43,7 +43,9 @@ def test_reporting_station_counts_are_close_and_exact_when_small(spark, root):
         assert got[d] == n if n < 20 else abs(got[d] - n) <= math.ceil(0.05 * n)
 
 
-def test_forecast_beats_persistence_on_held_out_rows(spark, root):
+@pytest.mark.parametrize("tables", ["odd", "sf0.001", "sf0.01", "sf0.1"])
+def test_forecast_beats_persistence_on_held_out_rows(spark, data_dir, tables):
+    root = os.path.join(data_dir, tables)
     cutoff = pd.Timestamp("2024-07-01")
     pred = analytics.forecast_buoy_air_temp(spark, root, "2024-07-01T00:00:00Z").toPandas()
     rec = (marine.buoy_records(spark, root).filter(F.col("ATMP").isNotNull())
