@@ -1,22 +1,20 @@
-"""Toxicity: how much better a text fits a Kneser-Ney model of toxic texts than one of ordinary texts.
+"""Toxicity: how much better a text fits a language model of toxic texts than one of ordinary texts.
 
-Both models have words and word pairs.  They share their backoff counts: an
-expression is expected in a class as often as in all labelled texts together,
-and only what a class has beyond that, after a discount, sets it apart.  The
-discount grows with the usual chance variation, so rare expressions cancel out
-and long texts don't gather noise.  A text's score is its mean log-likelihood
-ratio per word, mapped to a probability.
+Both are Kneser-Ney models of word pairs.  Occurrences are discounted, and what
+the discount frees goes by the distinct contexts that a word has in a class,
+and last by those of both classes together.  So a rare expression counts a
+little, and a frequent one much.  A toxic text is mostly ordinary language, so
+each of its words is expected to come from the toxic model only now and then.
 
-Expressions are counted in a fixed number of hash slots, once per text.  That
-bounds the model, whatever the size of the corpus; all texts are counted.
+Every expression has its own count, and the table of counts grows with the
+labelled texts.  Common expressions are few, whatever the number of texts, and
+are sent to all tasks; the others are looked up by a join.
 """
 
 from __future__ import annotations
 
 import re
-import zlib
-from collections.abc import Callable, Iterator
-from dataclasses import dataclass
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
@@ -24,107 +22,135 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stratus.llm.folds import held_out, one_label, small_side
-from stratus.session import cut_lineage
+from stratus.session import cut_lineage, drop_scratch, scratch_location
 from stratus.sources.tables import read_table
 
 WORD = re.compile(r"[^\W\d_]+")
-WORD_SLOTS, PAIR_SLOTS = 1 << 22, 1 << 18
-DISCOUNT, SPREAD = 3.0, 3.0  # documents, and standard deviations of chance
+DISCOUNT = 0.75
+WORD_PRIOR, PAIR_PRIOR = 0.3, 10.0  # occurrences that the next shorter expression's share is worth
+TOXIC_PART = 0.01  # of the words of a toxic text, at least, come from the toxic model
+COMMON = 1000  # an expression is common if more than one in so many labelled texts has it
 STEPS = 400  # steps of the log-likelihood ratio in which training texts are tallied
-WORDS_KEPT = 500_000
+TEXTS_AT_ONCE = 2000
+SPREAD = [np.uint64(k) for k in (0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB)]  # odd, to mix bits
+OWN = "none", "ordinary", "toxic"  # the class in which a text itself was counted
 
 
-class Slots(dict):
-    """The hash of each word, remembered."""
+def expressions(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct expressions of each text: position of the text, 64-bit hash, hash of the last word, and times.
 
-    def __missing__(self, word: str) -> int:
-        if len(self) > WORDS_KEPT:
-            self.clear()
-        self[word] = found = zlib.crc32(word.encode("utf-8", "surrogatepass"))
-        return found
+    A pair of words has times 0; a word has the number of distinct pairs that
+    end with it.  The text's start and end count as words.
+    """
+    words = [WORD.findall((t or "").lower()) for t in texts]
+    flat = np.array([w for found in words if found for w in ("", *found, "")], dtype=object)
+    text = np.repeat(np.arange(len(words)), [len(found) + 2 if found else 0 for found in words])
+    if not len(flat):
+        return text, *(np.empty(0, np.uint64),) * 2, text
+    word = pd.util.hash_array(flat)
+    inner = text[1:] == text[:-1]
+    pair = (word[:-1] * SPREAD[0] + word[1:])[inner] * SPREAD[1]
+    pair ^= pair >> np.uint64(31)
+    text, word = text[1:][inner], word[1:][inner]
+    apart = text.astype(np.uint64) * SPREAD[2]
+    _, first = np.unique(pair + apart, return_index=True)
+    text, word, pair, apart = text[first], word[first], pair[first], apart[first]
+    _, first, times = np.unique(word + apart, return_index=True, return_counts=True)
+    return (np.concatenate([text, text[first]]), np.concatenate([pair, word[first]]),
+            np.concatenate([word, word[first]]), np.concatenate([np.zeros(len(text), np.int64), times]))
 
 
-def expressions(text: str | None, slots: Slots) -> tuple[np.ndarray, np.ndarray]:
-    """The slot of each word and of the pair it makes with the word before; the first word has no pair (-1)."""
-    words = np.array([slots[w] for w in WORD.findall((text or "").lower())], dtype=np.int64)
-    pairs = np.full(len(words), -1)
-    pairs[1:] = ((words[:-1] * 0x9E3779B1 + words[1:]) % 0xFFFFFFFB) % PAIR_SLOTS
-    return words % WORD_SLOTS, pairs
+def count_expressions(texts: DataFrame) -> DataFrame:
+    """expression, word, ordinary and toxic: in how many texts of either label each expression occurs.
 
+    ``word`` is the last word of a pair, and the expression itself for a word.
+    """
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for at in range(0, len(batch), TEXTS_AT_ONCE):
+                part = batch.iloc[at:at + TEXTS_AT_ONCE]
+                text, found, word, _ = expressions(part["text"].tolist())
+                toxic = part["label"].to_numpy()[text]
+                found, first, which = np.unique(found, return_index=True, return_inverse=True)
+                both, toxic = np.bincount(which, minlength=len(found)), np.bincount(which, toxic, len(found)).astype(int)
+                yield pd.DataFrame({"expression": found.view(np.int64), "word": word[first].view(np.int64),
+                                    "ordinary": both - toxic, "toxic": toxic})
+
+    rows = texts.select("text", "label").mapInPandas(count, "expression long, word long, ordinary int, toxic int")
+    return rows.groupBy("expression", "word").agg(F.sum("ordinary").alias("ordinary"), F.sum("toxic").alias("toxic"))
+
+
+def count_contexts(counts: DataFrame) -> DataFrame:
+    """For each word and label: its distinct contexts, and how many of them a text that has the word adds on average."""
+    pair = F.col("expression") != F.col("word")
+    columns = []
+    for label in OWN[1:]:
+        alone = F.count(F.when(pair & (F.col(label) == 1), 1))
+        columns += [F.count(F.when(pair & (F.col(label) > 0), 1)).alias(f"{label}_contexts"),
+                    (alone / F.greatest(F.max(F.when(~pair, F.col(label))), F.lit(1))).alias(f"{label}_added")]
+    return counts.groupBy("word").agg(*columns)
+
+
+def weigh(counts: DataFrame, contexts: DataFrame, usual: float) -> DataFrame:
+    """expression and its log-likelihood ratio: ``none``, and ``ordinary`` and ``toxic`` for a text counted there.
+
+    The latter leave the text itself out.  A pair has what it adds to the
+    ratio of its last word.  ``usual`` is the toxic share of all contexts.
+    """
+    def share(toxic: Column, ordinary: Column, shorter: Column, prior: float) -> Column:
+        cut = F.least(toxic, F.lit(DISCOUNT)) + F.least(ordinary, F.lit(DISCOUNT))
+        return (F.greatest(toxic - DISCOUNT, F.lit(0.0)) + (prior + cut) * shorter) / (toxic + ordinary + prior)
 
-@dataclass(frozen=True)
-class Model:
-    """For each slot that sets a class apart, its weight over the shared count, ordinary and toxic.
+    def ratio(toxic: Column) -> Column:
+        return F.log(1 - TOXIC_PART + TOXIC_PART * (1 - usual) / usual * toxic / (1 - toxic))
 
-    ``slope`` and ``offset`` turn a mean log-likelihood ratio into log odds.
-    """
-    slots: np.ndarray
-    ordinary: np.ndarray
-    toxic: np.ndarray
-    slope: float = 1.0
-    offset: float = 0.0
+    columns = []
+    for own in OWN:
+        left = {k: F.greatest(F.col(f"{k}_contexts") - (F.col(f"{k}_added") if k == own else 0.0), F.lit(0.0)) for k in OWN[1:]}
+        seen = {k: F.greatest(F.col(k) - (1.0 if k == own else 0.0), F.lit(0.0)) for k in OWN[1:]}
+        word = share(left["toxic"], left["ordinary"], F.lit(usual), WORD_PRIOR)
+        pair = share(seen["toxic"], seen["ordinary"], word, PAIR_PRIOR)
+        columns.append(F.when(F.col("expression") == F.col("word"), ratio(word)).otherwise(ratio(pair) - ratio(word))
+                       .cast("float").alias(f"_{own}"))
+    return counts.join(contexts, "word").select("expression", *columns).withColumnsRenamed({f"_{k}": k for k in OWN})
 
 
-def count_expressions(texts: DataFrame) -> DataFrame:
-    """slot, ordinary and toxic: in how many texts of either label each slot occurs.  Pairs follow the words."""
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        slots, seen = Slots(), np.zeros((2, WORD_SLOTS + PAIR_SLOTS), np.int32)
-        for batch in batches:
-            for text, label in zip(batch["text"], batch["label"]):
-                words, pairs = expressions(text, slots)
-                seen[label, words] += 1
-                seen[label, WORD_SLOTS + pairs[1:]] += 1
-        used = np.flatnonzero(seen.any(axis=0))
-        for at in range(0, len(used), 100_000):
-            part = used[at:at + 100_000]
-            yield pd.DataFrame({"slot": part.astype(np.int32), "ordinary": seen[0, part], "toxic": seen[1, part]})
-
-    rows = texts.select("text", "label").mapInPandas(count, "slot int, ordinary int, toxic int")
-    return rows.groupBy("slot").agg(F.sum("ordinary").alias("ordinary"), F.sum("toxic").alias("toxic"))
-
-
-def fit(texts: DataFrame) -> Model:
-    """The class models from rows of text and label (1: toxic).  Needs texts of both labels, else nothing is toxic."""
-    counts = cut_lineage(count_expressions(texts))
-    pairs = F.col("slot") >= WORD_SLOTS
-    totals = {r[0]: (r[1] or 0, r[2] or 0) for r in counts.groupBy(pairs).agg(F.sum("ordinary"), F.sum("toxic")).collect()}
-    share = {k: b / max(a + b, 1) for k, (a, b) in totals.items()}
-    part = F.when(pairs, F.lit(share.get(True, 0.0))).otherwise(F.lit(share.get(False, 0.0)))
-    both = F.col("ordinary") + F.col("toxic")
-
-    def weight(column: str, part: Column) -> Column:
-        expected = both * part
-        beyond = F.col(column) - expected - DISCOUNT - SPREAD * F.sqrt(expected)
-        return F.when((part > 0) & (beyond > 0), beyond / expected).otherwise(0.0)
-
-    # At most one row per slot, so its size is bounded.
-    apart = counts.select("slot", weight("ordinary", 1 - part).alias("ordinary"), weight("toxic", part).alias("toxic")) \
-        .filter("ordinary > 0 or toxic > 0").orderBy("slot").toPandas()
-    return Model(*(apart[c].to_numpy() for c in ("slot", "ordinary", "toxic")))
-
-
-def rating(spark: SparkSession, model: Model) -> Callable[[str | Column], Column]:
-    """A column function: the mean log-likelihood ratio per word of a text; 0 for a text without words."""
-    shared = spark.sparkContext.broadcast(model)
-
-    @F.pandas_udf("double")
-    def rate(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        known, slots = shared.value, Slots()
-        table = np.zeros((2, WORD_SLOTS + PAIR_SLOTS), np.float32)
-        table[:, known.slots] = known.ordinary, known.toxic
-
-        def one(text: str | None) -> float:
-            words, pairs = expressions(text, slots)
-            if not len(words):
-                return 0.0
-            weight = 1 + table[:, words]
-            weight[:, 1:] += table[:, WORD_SLOTS + pairs[1:]]
-            return float(np.log(weight[1] / weight[0]).mean())
+def rate(texts: DataFrame, common: pd.DataFrame, rare: DataFrame) -> DataFrame:
+    """key, own and ratio of each text: the sum of its expressions' ratios over the root of their number, or 0 without any.
 
-        for batch in batches:
-            yield pd.Series([one(t) for t in batch], dtype=float)
+    The root is how chance variation grows with a text's length.  ``texts``
+    has key, text and own, the position in ``OWN`` of the class it was counted in.
+    """
+    common = common.sort_values("expression")
+    shared = texts.sparkSession.sparkContext.broadcast((common["expression"].to_numpy(), common[list(OWN)].to_numpy(float)))
 
-    return rate
+    def look_up(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        known, weights = shared.value
+        for batch in batches:
+            batch = batch.drop_duplicates("key")
+            for at in range(0, len(batch), TEXTS_AT_ONCE):
+                part = batch.iloc[at:at + TEXTS_AT_ONCE]
+                key, own = part["key"].to_numpy(), part["own"].to_numpy()
+                text, found, _, times = expressions(part["text"].tolist())
+                found, root = found.view(np.int64), np.sqrt(np.bincount(text, times, len(part)))
+                amount = np.maximum(times, 1) / root[text]
+                place = np.minimum(np.searchsorted(known, found), max(len(known) - 1, 0))
+                here = known[place] == found if len(known) else np.zeros(len(found), bool)
+                total = np.bincount(text[here], amount[here] * weights[place[here], own[text[here]]], len(part))
+                text = text[~here]
+                yield pd.DataFrame({  # first a row per text with what is known, then the expressions to be joined
+                    "key": np.concatenate([key, key[text]]), "own": np.concatenate([own, own[text]]),
+                    "summed": np.arange(len(part) + len(text)) < len(part),
+                    "expression": np.concatenate([key, found[~here]]),
+                    "amount": np.concatenate([total, amount[~here]])})
+
+    rows = texts.select("key", "text", "own").mapInPandas(
+        look_up, "key long, own byte, summed boolean, expression long, amount float")
+    weight = F.when(F.col("own") == 0, F.col("none")).when(F.col("own") == 1, F.col("ordinary")).otherwise(F.col("toxic"))
+    value = F.when(F.col("summed"), F.col("amount")).otherwise(F.col("amount") * F.coalesce(weight, F.lit(0.0)))
+    # Equal texts in different batches each bring all their rows.
+    return rows.join(rare, "expression", "left").groupBy("key", "own").agg(
+        (F.sum(value) / F.count(F.when(F.col("summed"), 1))).alias("ratio"))
 
 
 def log_odds(ratio: np.ndarray, toxic: np.ndarray, texts: np.ndarray) -> tuple[float, float]:
@@ -141,12 +167,6 @@ def log_odds(ratio: np.ndarray, toxic: np.ndarray, texts: np.ndarray) -> tuple[f
     return float(beta[0]), float(beta[1])
 
 
-def training_texts(docs: DataFrame, labels: DataFrame, folds: int, fold: int) -> DataFrame:
-    """doc_id, text and label of the labelled documents that may be learnt from."""
-    known = one_label(labels, "toxic").filter(~held_out("doc_id", folds, fold))
-    return docs.filter(~held_out("doc_id", folds, fold)).select("doc_id", "text").join(small_side(known), "doc_id")
-
-
 def curve(rated: DataFrame) -> tuple[float, float]:
     """Slope and offset that turn a ratio into log odds, from rows of ratio and label."""
     tally = rated.groupBy(F.round(F.col("ratio") * STEPS).alias("step")).agg(F.sum("label"), F.count(F.lit(1))).collect()
@@ -157,26 +177,54 @@ def curve(rated: DataFrame) -> tuple[float, float]:
     return slope * STEPS, offset
 
 
+def with_keys(docs: DataFrame, labels: DataFrame, folds: int, fold: int) -> DataFrame:
+    """``docs`` with _own, the class a document is counted in, and _key, which equal texts of one class share."""
+    known = one_label(labels, "toxic").filter(~held_out("doc_id", folds, fold))
+    known = small_side(known.select("doc_id", (F.col("label") + 1).cast("byte").alias("_own")))
+    return docs.join(known, "doc_id", "left").withColumn("_own", F.coalesce("_own", F.lit(0).cast("byte"))) \
+        .withColumn("_key", F.xxhash64("text", "_own"))
+
+
+def rate_all(texts: DataFrame) -> tuple[DataFrame, Column]:
+    """_key and ratio of the texts of :func:`with_keys`, and the log odds that a ratio stands for."""
+    spark = texts.sparkSession
+    texts = texts.select("text", F.col("_key").alias("key"), F.col("_own").alias("own"))
+    learnt = texts.filter("own > 0").withColumn("label", F.col("own") - 1)
+    count_expressions(learnt).write.parquet(stored := scratch_location(spark, "expressions"))
+    counts = spark.read.parquet(stored)
+    contexts = cut_lineage(count_contexts(counts))
+    toxic, ordinary = (n or 0 for n in contexts.agg(F.sum("toxic_contexts"), F.sum("ordinary_contexts")).first())
+    usual = toxic / (toxic + ordinary) if toxic and ordinary else 0.5
+    if not (toxic and ordinary):  # nothing sets the classes apart
+        counts = counts.limit(0)
+    often = F.col("ordinary") + F.col("toxic") > learnt.count() / COMMON
+    # A text has a limited number of expressions, so those in more than one of COMMON texts are limited too.
+    common = weigh(counts.filter(often), contexts, usual).toPandas()
+    rated = cut_lineage(rate(texts, common, weigh(counts.filter(~often), contexts, usual)))
+    drop_scratch(spark, stored)
+    slope, offset = curve(rated.filter("own > 0").withColumn("label", F.col("own") - 1))
+    return rated.select(F.col("key").alias("_key"), "ratio"), F.col("ratio") * F.lit(slope) + F.lit(offset)
+
+
 def toxicity(docs: DataFrame, labels: DataFrame, folds: int = 5, fold: int = 0) -> DataFrame:
     """One row per document: doc_id, held_out, score from 0 to 1, and predicted (1: toxic).
 
     ``labels`` has doc_id and toxic.  Documents with ``held_out`` set are
-    never learnt from.  Texts that are null or have no words get the score of
-    a text that fits both models equally.
+    never learnt from, and the others are rated as if they weren't.  Texts that
+    are null or have no words get the score of a text that fits both models equally.
     """
-    rate = rating(docs.sparkSession, fit(training_texts(docs, labels, folds, fold)))
-    rated = cut_lineage(docs.select("doc_id", rate("text").alias("ratio"), held_out("doc_id", folds, fold).alias("held_out")))
-    slope, offset = curve(rated.filter("not held_out").join(one_label(labels, "toxic"), "doc_id"))
-    score = 1 / (1 + F.exp(-(F.col("ratio") * F.lit(slope) + F.lit(offset))))
-    return rated.select("doc_id", "held_out", score.alias("score"), (score >= 0.5).cast("int").alias("predicted"))
+    texts = with_keys(docs.select("doc_id", "text"), labels, folds, fold)
+    rated, odds = rate_all(texts)
+    return texts.select("doc_id", "_key").join(rated, "_key").select(
+        "doc_id", held_out("doc_id", folds, fold).alias("held_out"), (1 / (1 + F.exp(-odds))).alias("score"),
+        (odds >= 0).cast("int").alias("predicted"))
 
 
 def drop_toxic(docs: DataFrame, labels: DataFrame, folds: int = 5, fold: int = 0) -> DataFrame:
     """``docs`` without the rows that :func:`toxicity` predicts to be toxic.  Columns stay as they are."""
-    texts = training_texts(docs, labels, folds, fold)
-    rate = rating(docs.sparkSession, fit(texts))
-    slope, offset = curve(texts.select(rate("text").alias("ratio"), "label"))
-    return docs.filter(rate("text") * F.lit(slope) + F.lit(offset) < 0)
+    texts = with_keys(docs, labels, folds, fold)
+    rated, odds = rate_all(texts)
+    return texts.join(small_side(rated.filter(odds >= 0).select("_key")), "_key", "left_anti").select(*docs.columns)
 
 
 def document_toxicity(spark: SparkSession, root: str) -> DataFrame:

@@ -5,7 +5,7 @@ import zlib
 
 import numpy as np
 
-from stratus.llm.toxicity import drop_toxic, log_odds, toxicity
+from stratus.llm.toxicity import count_expressions, drop_toxic, log_odds, toxicity
 
 INSULTS = ["grobnik", "zunkel", "parvox"]  # invented words stand for insults
 
@@ -34,6 +34,15 @@ def test_finds_held_out_toxic_texts(spark):
     assert kept == {i for i, r in got.items() if not r.predicted}
 
 
+def test_every_expression_has_its_own_count(spark):
+    rng = random.Random(8)
+    words = ["".join(rng.choices("abcdefghij", k=5)) for _ in range(3000)]
+    rows = [(" ".join(rng.choices(words, k=1500)), i % 2) for i in range(300)]
+    split = [["", *text.split(), ""] for text, _ in rows]
+    known = {w for text in split for w in text[1:]} | {pair for text in split for pair in zip(text, text[1:])}
+    assert count_expressions(spark.createDataFrame(rows, "text string, label int")).count() == len(known)
+
+
 def test_without_labels_or_documents_nothing_is_toxic(spark):
     docs, labels = spark.createDataFrame([(1, "a b")], "doc_id long, text string"), "doc_id long, toxic int"
     assert [r.predicted for r in toxicity(docs, spark.createDataFrame([], labels)).collect()] == [0]
