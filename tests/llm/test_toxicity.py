@@ -43,6 +43,22 @@ def test_every_expression_has_its_own_count(spark):
     assert count_expressions(spark.createDataFrame(rows, "text string, label int")).count() == len(known)
 
 
+def test_insults_in_few_texts_count(spark):
+    rng = random.Random(6)
+    words = ["".join(rng.choices("abcdefghij", k=3)) for _ in range(300)]
+    rows = []
+    for i in range(1000):
+        text, toxic = rng.choices(words, k=60), i % 5 == 0
+        for at in range(5, 60, 10) if toxic else ():
+            text[at] = "zunk" + "klmnopqrstuvwxyzabcdefghij"[i // 5 % 26] + "abc"[i // 5 % 3]  # invented, in 2 or 3 texts each
+        rows.append((i, " ".join(text), int(toxic)))
+    docs = spark.createDataFrame([r[:2] for r in rows], "doc_id long, text string")
+    labels = spark.createDataFrame([(i, k) for i, _, k in rows], "doc_id long, toxic int")
+    got = [r for r in toxicity(docs, labels).collect() if r.held_out]
+    toxic = [r.predicted for r in got if r.doc_id % 5 == 0]
+    assert sum(toxic) >= 0.8 * len(toxic) and not any(r.predicted for r in got if r.doc_id % 5)
+
+
 def test_without_labels_or_documents_nothing_is_toxic(spark):
     docs, labels = spark.createDataFrame([(1, "a b")], "doc_id long, text string"), "doc_id long, toxic int"
     assert [r.predicted for r in toxicity(docs, spark.createDataFrame([], labels)).collect()] == [0]
