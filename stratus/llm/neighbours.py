@@ -45,8 +45,12 @@ class Forest:
             out[t] = (vectors @ self.planes[:, t * BITS:(t + 1) * BITS] > 0) @ weights
         return out
 
-    def search(self, queries: np.ndarray, enough: float) -> list[np.ndarray]:
-        """The rows that share the longest prefixes with each query: ``enough`` over all trees, or all rows."""
+    def search(self, queries: np.ndarray, enough: float, least: int) -> list[np.ndarray]:
+        """The rows that share the longest prefixes with each query: ``enough`` over all trees, or all rows.
+
+        Rows that share whole strings with the query, as it does itself, come on
+        top of these.  At least ``least`` different rows are found, if there are as many.
+        """
         keys = self.strings(np.column_stack([queries, np.zeros(len(queries))]))
         first, last = np.zeros(keys.shape, np.int64), np.zeros(keys.shape, np.int64)
         climbing = np.arange(len(queries))
@@ -55,7 +59,9 @@ class Forest:
             for t in range(TREES):
                 first[t, climbing] = np.searchsorted(self.sorted[t], low[t])
                 last[t, climbing] = np.searchsorted(self.sorted[t], low[t] + np.uint64((1 << cut) - 1), "right")
-            climbing = climbing[(last - first)[:, climbing].sum(axis=0) < enough]
+            held = (last - first).sum(axis=0)
+            alike = held if cut == 0 else alike
+            climbing = climbing[(held - alike)[climbing] < enough]
             if not len(climbing):
                 break
         found, hit = [], np.zeros(len(self.vectors), bool)
@@ -64,6 +70,10 @@ class Forest:
             for t in range(TREES):
                 hit[self.order[t, first[t, q]:last[t, q]]] = True
             found.append(np.flatnonzero(hit))
+        few = [q for q, rows in enumerate(found) if len(rows) < min(least, len(self.vectors))]
+        if few:
+            for q, rows in zip(few, self.search(queries[few], 2 * enough, least)):
+                found[q] = rows
         return found
 
 
@@ -103,7 +113,9 @@ def nearest(rows: DataFrame, queries: DataFrame, k: int = 20, reach: float = REA
             own = own.sort_values("vec_id", kind="stable")
             ids, vectors = own["vec_id"].to_numpy(), np.array(own["embedding"].tolist(), dtype=float)
             wanted = np.array(asking["embedding"].tolist(), dtype=float)
-            for q, x, near in zip(asking["vec_id"], wanted, Forest(vectors, longest).search(wanted, reach * len(own))):
+            least = k + int(np.unique(ids, return_counts=True)[1].max())  # a query's own rows don't count
+            found = Forest(vectors, longest).search(wanted, reach * len(own), least)
+            for q, x, near in zip(asking["vec_id"], wanted, found):
                 near = near[ids[near] != q]
                 score = vectors[near] @ x
                 if len(near) > k:  # all that tie with the last one stay, in order of their ids

@@ -27,6 +27,16 @@ def test_recall_against_brute_force(spark, scale):
     assert hits >= 0.9 * 2000
 
 
+@pytest.mark.parametrize("count, equal", [(2, 1), (30, 1), (500, 11)])
+def test_every_query_gets_all_its_neighbours(spark, count, equal):
+    x = np.random.default_rng(2).standard_normal((count, 16))
+    x[:equal] = x[0]
+    x /= np.linalg.norm(x, axis=1, keepdims=True)
+    rows = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], KIND)
+    got = nearest(rows, rows, 20).groupBy("query_id").count().collect()
+    assert {r["query_id"]: r["count"] for r in got} == dict.fromkeys(range(count), min(20, count - 1))
+
+
 def test_ties_and_unusable_vectors(spark):
     rows = [(i, [1.0, 0.0]) for i in range(40)] + [
         (50, None), (51, [0.0, 0.0]), (52, [float("nan"), 1.0]), (53, [None, 1.0]), (54, [float("inf"), 0.0]), (55, [1.0]),
