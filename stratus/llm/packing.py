@@ -5,6 +5,7 @@ pieces.  Pieces are spread over groups by a hash, and each group is packed by
 branch and bound: around the largest piece left, try the fillings that no
 other filling dominates, least waste first, and give up a branch once its
 waste rules out an improvement.  A best-fit packing is the solution to beat.
+The search starts with its emptiest bins, since full ones can't be improved.
 """
 
 from __future__ import annotations
@@ -95,15 +96,35 @@ def _fillings(left: dict[int, int], room: int, steps: list[int]) -> Iterator[lis
 def complete_bins(lengths: list[int], capacity: int = CAPACITY, steps: int = STEPS) -> list[list[int]]:
     """The fewest bins found for the lengths, each a list of lengths of at most ``capacity`` together.
 
-    The search ends when the packing meets the bound given by the total
-    length, when all branches are exhausted, or after ``steps`` steps; the best
-    packing so far is then the result.  It always holds every piece.
+    The pieces of the emptiest bins are packed anew, first of as few as could
+    save one and then of twice as many each time, for ``steps`` steps in all.
+    All pieces together get as many steps again.  The search ends early when
+    the packing meets the bound given by the total length.
     """
+    best = sorted(best_fit(lengths, capacity), key=sum)
+    least, count, left = -(-sum(lengths) // capacity), 2, steps
+    while len(best) > least and count < len(best) and left > 0:
+        free = capacity * count - sum(map(sum, best[:count]))
+        if free >= capacity:
+            found, used = search([n for b in best[:count] for n in b], capacity, max(1, left // 2))
+            left -= used
+            if len(found) < count:
+                best, count = sorted(found + best[count:], key=sum), 2
+                continue
+        count = 2 * count if free >= capacity else count + 1
+    if len(best) > least:
+        found, _ = search(lengths, capacity, steps)
+        best = min(best, found, key=len)
+    return best
+
+
+def search(lengths: list[int], capacity: int, steps: int) -> tuple[list[list[int]], int]:
+    """The fewest bins found for the lengths within ``steps`` steps, and the steps taken.  It always holds every piece."""
     best = best_fit(lengths, capacity)
     total = sum(lengths)
     least = -(-total // capacity)
     if len(best) <= least:
-        return best
+        return best, 0
     left: dict[int, int] = {}
     for n in lengths:
         left[n] = left.get(n, 0) + 1
@@ -148,7 +169,7 @@ def complete_bins(lengths: list[int], capacity: int = CAPACITY, steps: int = STE
             for n in done.pop():
                 left[n] += 1
             waste.pop()
-    return best
+    return best, steps - budget[0]
 
 
 class WordPieces:

@@ -39,6 +39,13 @@ def test_beats_best_fit():
     assert sum(map(sum, complete_bins(lengths, 90))) == sum(lengths)
 
 
+def test_beats_best_fit_for_many_pieces():
+    lengths = np.clip(np.random.default_rng(0).lognormal(np.log(700), 0.5, 2500).astype(int), 1, 2048).tolist()
+    bins = complete_bins(lengths)
+    assert sorted(n for b in bins for n in b) == sorted(lengths) and max(map(sum, bins)) <= 2048
+    assert len(bins) < len(best_fit(lengths, 2048))
+
+
 def test_sequences_hold_every_text(spark):
     vocabulary = read_vocabulary()
     plain = Tokenizer.from_str(vocabulary)
