@@ -21,8 +21,8 @@ from pyspark.sql import functions as F
 from stratus.llm.folds import held_out
 from stratus.sources.tables import read_table
 
-WORD = re.compile(r"[^\W\d_]+")
-SLOTS, WIDTH = 1 << 16, 20  # of hashed features; characters looked at in a word
+SLOTS, WIDTH = 1 << 16, 20  # of hashed features; characters looked at in a word, its edges included
+WORD = re.compile(rf"[^\W\d_]{{1,{WIDTH - 2}}}")  # longer runs, as in scripts without spaces, are several words
 MIX = np.uint64(0x9E3779B97F4A7C15)  # an odd constant that spreads bits
 SAMPLE_ROWS, SAMPLE_WORDS = 200, 100  # training texts per language, and successive words taken of each
 LENGTH, RUN = 40, 12  # words of a training sequence, and of a stretch in one language on average

@@ -47,6 +47,12 @@ def test_documents_and_odd_rows(spark):
     assert {r.lang_pred for r in languages(docs.filter("lang is null")).collect()} == {"und"}
 
 
+def test_reads_all_of_a_text_without_spaces(spark):
+    text = "thehouseof" + "dashausundwasseristsehralt" * 20 + "stoneisold"
+    docs = spark.createDataFrame([*made_up(200, 2), (-1, None, text)], "doc_id long, lang string, text string")
+    assert languages(docs).filter("doc_id = -1").first().lang_pred == "bb"
+
+
 def test_held_out_accuracy(spark, data_dir):
     docs = spark.read.parquet(os.path.join(data_dir, "sf0.001", "documents.parquet"))
     both = languages(docs).filter("held_out").join(docs, "doc_id")
