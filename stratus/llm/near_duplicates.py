@@ -71,16 +71,17 @@ def least_shared(size, percent: int = PERCENT):
 
 
 def fingerprints(docs: DataFrame) -> DataFrame:
-    """doc_id, n_shingles and set_id, which is null for a document without words."""
+    """doc_id, _text (a hash), n_shingles and set_id, which is null for a document without words."""
     def one(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         shingles = Shingler()
         for batch in batches:
             sets = [shingles(t) for t in batch["text"]]
-            yield pd.DataFrame({"doc_id": batch["doc_id"], "n_shingles": [len(s) for s in sets],
+            yield pd.DataFrame({"doc_id": batch["doc_id"], "_text": batch["_text"], "n_shingles": [len(s) for s in sets],
                                 "set_id": pd.array([set_id(s) if len(s) else None for s in sets], "Int64")})
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", "text").mapInPandas(one, f"doc_id {kind}, n_shingles long, set_id long")
+    return docs.select("doc_id", "text", F.xxhash64("text").alias("_text")).mapInPandas(
+        one, f"doc_id {kind}, _text long, n_shingles long, set_id long")
 
 
 def packed(bucket: np.ndarray, *columns: np.ndarray) -> Iterator[tuple]:
@@ -241,21 +242,19 @@ def region_links(members: DataFrame, percent: int = PERCENT, block: int = BLOCK_
     return through.union(inside)
 
 
-def near_duplicates(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
-    """One row per document: doc_id, n_shingles and component_id.
+def with_first(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
+    """One row per document: doc_id, _text (a hash), n_shingles and _first, the smallest doc_id and _text of its group.
 
-    ``component_id`` is the smallest doc_id that links lead to, the
-    document's own included.  Documents without words, or without an id, are
-    linked with nothing.
+    Documents without words, or without an id, are in no group.
     """
     docs = docs.select("doc_id", "text")
     prints = cut_lineage(fingerprints(docs))
     known = prints.filter(F.col("doc_id").isNotNull() & F.col("set_id").isNotNull())
-    sets = known.groupBy("set_id").agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n"))
+    sets = known.groupBy("set_id").agg(F.min(F.struct("doc_id", "_text")).alias("_own"), F.first("n_shingles").alias("n"))
     total = prints.agg(F.sum("n_shingles")).first()[0] or 0
     counts = shared_counts(docs.filter("doc_id is not null"), max(1, total // (2 * TOKENS_PER_BUCKET)), percent)
     enough = F.ceil(F.col("n") * (SHARE * percent / 100) - 1e-6)
-    chosen = sets.join(counts, "set_id").filter(F.col("shared") >= enough).select("doc_id", "set_id")
+    chosen = sets.join(counts, "set_id").filter(F.col("shared") >= enough).select("_own.doc_id", "set_id")
     found = cut_lineage(shingle_sets(docs, chosen))
     rare = cut_lineage(rare_shingles(found, percent))
     star = rare.groupBy("shingle").agg(F.min("set_id").alias("dst"))
@@ -265,13 +264,24 @@ def near_duplicates(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
         .join(rare.select("set_id", "common").distinct(), "set_id").join(found, "set_id")
     links = cut_lineage(region_links(members, percent))
     groups = connected_components(links).withColumnsRenamed({"node": "set_id", "component": "_group"})
-    ends = groups.join(sets, "set_id").select("_group", "set_id", "doc_id")
-    smallest = ends.groupBy("_group").agg(F.min("doc_id").alias("_linked"))
-    by_set = sets.select("set_id", F.col("doc_id").alias("_own")).join(
+    ends = groups.join(sets, "set_id").select("_group", "set_id", "_own")
+    smallest = ends.groupBy("_group").agg(F.min("_own").alias("_linked"))
+    by_set = sets.select("set_id", "_own").join(
         ends.join(smallest, "_group").select("set_id", "_linked"), "set_id", "left")
     return prints.join(by_set, "set_id", "left").select(
-        "doc_id", "n_shingles",
-        F.when(F.col("doc_id").isNotNull(), F.coalesce("_linked", "_own", "doc_id")).alias("component_id"))
+        "doc_id", "_text", "n_shingles",
+        F.when(F.col("doc_id").isNotNull(), F.coalesce("_linked", "_own")).alias("_first"))
+
+
+def near_duplicates(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
+    """One row per document: doc_id, n_shingles and component_id.
+
+    ``component_id`` is the smallest doc_id that links lead to, the
+    document's own included.  Documents without words, or without an id, are
+    linked with nothing.
+    """
+    return with_first(docs, percent).select(
+        "doc_id", "n_shingles", F.coalesce("_first.doc_id", "doc_id").alias("component_id"))
 
 
 def near_duplicate_documents(spark: SparkSession, root: str) -> DataFrame:
@@ -283,6 +293,8 @@ def drop_near_duplicates(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     """``docs`` without all but the first document, by id, of each group of near duplicates.
 
     All columns stay as they are; documents without words or without an id stay too.
+    Different texts that share an id are told apart.
     """
-    others = near_duplicates(docs, percent).filter("doc_id != component_id").select("doc_id")
-    return docs.join(small_side(others.distinct()), "doc_id", "left_anti").select(*docs.columns)
+    others = with_first(docs, percent).filter("doc_id != _first.doc_id or _text != _first._text").select("doc_id", "_text")
+    return docs.withColumn("_text", F.xxhash64("text")).join(
+        small_side(others.distinct()), ["doc_id", "_text"], "left_anti").select(*docs.columns)

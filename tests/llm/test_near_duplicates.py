@@ -63,3 +63,9 @@ def test_dropping_keeps_one_of_each_group(spark):
     out = nd.drop_near_duplicates(docs)
     assert out.columns == docs.columns and sorted(r.component_id for r in out.collect()) == [2, 3, 4, 5, 6]
     assert nd.near_duplicates(docs.limit(0)).count() == 0
+
+
+def test_dropping_tells_texts_with_one_id_apart(spark):
+    docs = spark.createDataFrame([(1, "a b c"), (2, "A b c"), (2, "d e f"), (3, "x y z"), (3, "X y z")], "doc_id long, text string")
+    left = sorted((r.doc_id, r.text.lower()) for r in nd.drop_near_duplicates(docs).collect())
+    assert left == [(1, "a b c"), (2, "d e f"), (3, "x y z")]
