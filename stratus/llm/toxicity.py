@@ -1,156 +1,131 @@
 """Toxicity: how much better a text fits a language model of toxic texts than one of ordinary texts.
 
-Both are Kneser-Ney models of word pairs.  Occurrences are discounted, and what
-the discount frees goes by the distinct contexts that a word has in a class,
-and last by those of both classes together.  So a rare expression counts a
-little, and a frequent one much.  A toxic text is mostly ordinary language, so
-each of its words is expected to come from the toxic model only now and then.
-
-Every expression has its own count, and the table of counts grows with the
-labelled texts.  Common expressions are few, whatever the number of texts, and
-are sent to all tasks; the others are looked up by a join.
+Both are Kneser-Ney models of word pairs.  Counts are discounted, and what the
+discount frees goes from pairs to words by how many contexts a word has in the
+class, and from words to the shares that words have in the whole corpus, which
+both models share.  Pairs and words found in few texts have no counts of their
+own, so a rare expression is as likely in one model as in the other.  A toxic
+text is mostly ordinary language: each of its words comes from the toxic model
+only now and then.
+
+The models are fitted on a bounded number of labelled texts of each class.
+They are small, go to every task, and score each text where it is read.
 """
 
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from stratus.llm.folds import held_out, one_label, small_side
-from stratus.session import cut_lineage, drop_scratch, scratch_location
+from stratus.llm.folds import held_out, one_label
+from stratus.session import cut_lineage
 from stratus.sources.tables import read_table
 
 WORD = re.compile(r"[^\W\d_]+")
+SAMPLE = 20_000  # labelled texts of each class, at most, that the models are fitted on
 DISCOUNT = 0.75
-WORD_PRIOR, PAIR_PRIOR = 0.3, 10.0  # occurrences that the next shorter expression's share is worth
-TOXIC_PART = 0.01  # of the words of a toxic text, at least, come from the toxic model
-COMMON = 1000  # an expression is common if more than one in so many labelled texts has it
-STEPS = 400  # steps of the log-likelihood ratio in which training texts are tallied
-TEXTS_AT_ONCE = 2000
-SPREAD = [np.uint64(k) for k in (0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB)]  # odd, to mix bits
-OWN = "none", "ordinary", "toxic"  # the class in which a text itself was counted
+LEAST_WORD, LEAST_PAIR = 4, 8  # times that an expression must be counted to have counts of its own
+TOXIC_PART = 0.01  # of the words of a toxic text come from the toxic model
+CURVE_FOLD = 5  # one in so many labelled texts isn't counted but sets the curve from ratios to scores
+STEPS = 2000  # per unit of the ratio, in which those texts are tallied
 
 
-def expressions(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """The distinct expressions of each text: position of the text, 64-bit hash, hash of the last word, and times.
+def split_words(text: str | None) -> list[str]:
+    """The words of a text in lower case, with its start and end as empty words; none if it has no letters."""
+    found = WORD.findall((text or "").lower())
+    return ["", *found, ""] if found else []
 
-    A pair of words has times 0; a word has the number of distinct pairs that
-    end with it.  The text's start and end count as words.
-    """
-    words = [WORD.findall((t or "").lower()) for t in texts]
-    flat = np.array([w for found in words if found for w in ("", *found, "")], dtype=object)
-    text = np.repeat(np.arange(len(words)), [len(found) + 2 if found else 0 for found in words])
-    if not len(flat):
-        return text, *(np.empty(0, np.uint64),) * 2, text
-    word = pd.util.hash_array(flat)
-    inner = text[1:] == text[:-1]
-    pair = (word[:-1] * SPREAD[0] + word[1:])[inner] * SPREAD[1]
-    pair ^= pair >> np.uint64(31)
-    text, word = text[1:][inner], word[1:][inner]
-    apart = text.astype(np.uint64) * SPREAD[2]
-    _, first = np.unique(pair + apart, return_index=True)
-    text, word, pair, apart = text[first], word[first], pair[first], apart[first]
-    _, first, times = np.unique(word + apart, return_index=True, return_counts=True)
-    return (np.concatenate([text, text[first]]), np.concatenate([pair, word[first]]),
-            np.concatenate([word, word[first]]), np.concatenate([np.zeros(len(text), np.int64), times]))
-
-
-def count_expressions(texts: DataFrame) -> DataFrame:
-    """expression, word, ordinary and toxic: in how many texts of either label each expression occurs.
-
-    ``word`` is the last word of a pair, and the expression itself for a word.
-    """
+
+def count_pairs(texts: DataFrame) -> DataFrame:
+    """before, word, ordinary and toxic: in how many texts of either label each pair of words occurs."""
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for at in range(0, len(batch), TEXTS_AT_ONCE):
-                part = batch.iloc[at:at + TEXTS_AT_ONCE]
-                text, found, word, _ = expressions(part["text"].tolist())
-                toxic = part["label"].to_numpy()[text]
-                found, first, which = np.unique(found, return_index=True, return_inverse=True)
-                both, toxic = np.bincount(which, minlength=len(found)), np.bincount(which, toxic, len(found)).astype(int)
-                yield pd.DataFrame({"expression": found.view(np.int64), "word": word[first].view(np.int64),
-                                    "ordinary": both - toxic, "toxic": toxic})
-
-    rows = texts.select("text", "label").mapInPandas(count, "expression long, word long, ordinary int, toxic int")
-    return rows.groupBy("expression", "word").agg(F.sum("ordinary").alias("ordinary"), F.sum("toxic").alias("toxic"))
-
-
-def count_contexts(counts: DataFrame) -> DataFrame:
-    """For each word and label: its distinct contexts, and how many of them a text that has the word adds on average."""
-    pair = F.col("expression") != F.col("word")
-    columns = []
-    for label in OWN[1:]:
-        alone = F.count(F.when(pair & (F.col(label) == 1), 1))
-        columns += [F.count(F.when(pair & (F.col(label) > 0), 1)).alias(f"{label}_contexts"),
-                    (alone / F.greatest(F.max(F.when(~pair, F.col(label))), F.lit(1))).alias(f"{label}_added")]
-    return counts.groupBy("word").agg(*columns)
-
-
-def weigh(counts: DataFrame, contexts: DataFrame, usual: float) -> DataFrame:
-    """expression and its log-likelihood ratio: ``none``, and ``ordinary`` and ``toxic`` for a text counted there.
-
-    The latter leave the text itself out.  A pair has what it adds to the
-    ratio of its last word.  ``usual`` is the toxic share of all contexts.
-    """
-    def share(toxic: Column, ordinary: Column, shorter: Column, prior: float) -> Column:
-        cut = F.least(toxic, F.lit(DISCOUNT)) + F.least(ordinary, F.lit(DISCOUNT))
-        return (F.greatest(toxic - DISCOUNT, F.lit(0.0)) + (prior + cut) * shorter) / (toxic + ordinary + prior)
+            seen = Counter(), Counter()
+            for text, label in zip(batch["text"], batch["label"]):
+                words = split_words(text)
+                seen[label].update(set(zip(words, words[1:])))
+            pairs = list(seen[0].keys() | seen[1].keys())
+            yield pd.DataFrame({"before": [a for a, _ in pairs], "word": [b for _, b in pairs],
+                                "ordinary": [seen[0][p] for p in pairs], "toxic": [seen[1][p] for p in pairs]})
+
+    rows = texts.select("text", "label").mapInPandas(count, "before string, word string, ordinary long, toxic long")
+    return rows.groupBy("before", "word").agg(F.sum("ordinary").alias("ordinary"), F.sum("toxic").alias("toxic"))
 
-    def ratio(toxic: Column) -> Column:
-        return F.log(1 - TOXIC_PART + TOXIC_PART * (1 - usual) / usual * toxic / (1 - toxic))
 
-    columns = []
-    for own in OWN:
-        left = {k: F.greatest(F.col(f"{k}_contexts") - (F.col(f"{k}_added") if k == own else 0.0), F.lit(0.0)) for k in OWN[1:]}
-        seen = {k: F.greatest(F.col(k) - (1.0 if k == own else 0.0), F.lit(0.0)) for k in OWN[1:]}
-        word = share(left["toxic"], left["ordinary"], F.lit(usual), WORD_PRIOR)
-        pair = share(seen["toxic"], seen["ordinary"], word, PAIR_PRIOR)
-        columns.append(F.when(F.col("expression") == F.col("word"), ratio(word)).otherwise(ratio(pair) - ratio(word))
-                       .cast("float").alias(f"_{own}"))
-    return counts.join(contexts, "word").select("expression", *columns).withColumnsRenamed({f"_{k}": k for k in OWN})
+def count_words(texts: DataFrame, words: list[str]) -> np.ndarray:
+    """In how many of all ``texts`` each of ``words`` occurs."""
+    known = texts.sparkSession.sparkContext.broadcast({w: k for k, w in enumerate(words)})
+
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        place, total = known.value, np.zeros(len(words), np.int64)
+        for batch in batches:
+            for text in batch["text"]:
+                total[[place[w] for w in set(split_words(text)) if w in place]] += 1
+        yield pd.DataFrame({"place": np.flatnonzero(total), "texts": total[total > 0]})
+
+    found = texts.select("text").mapInPandas(count, "place int, texts long").groupBy("place").agg(F.sum("texts")).toPandas()
+    total = np.zeros(len(words))
+    total[found["place"]] = found.iloc[:, 1]
+    return total
 
 
-def rate(texts: DataFrame, common: pd.DataFrame, rare: DataFrame) -> DataFrame:
-    """key, own and ratio of each text: the sum of its expressions' ratios over the root of their number, or 0 without any.
+class Models:
+    """Likelihood ratios, toxic against ordinary, of the words and pairs of words that both models know.
 
-    The root is how chance variation grows with a text's length.  ``texts``
-    has key, text and own, the position in ``OWN`` of the class it was counted in.
+    ``words`` has word, ordinary and toxic (its counts), ordinary_after and
+    toxic_after (counts of what follows it), and share (its part of the
+    corpus).  ``pairs`` has before, word, ordinary and toxic.
     """
-    common = common.sort_values("expression")
-    shared = texts.sparkSession.sparkContext.broadcast((common["expression"].to_numpy(), common[list(OWN)].to_numpy(float)))
 
-    def look_up(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        known, weights = shared.value
-        for batch in batches:
-            batch = batch.drop_duplicates("key")
-            for at in range(0, len(batch), TEXTS_AT_ONCE):
-                part = batch.iloc[at:at + TEXTS_AT_ONCE]
-                key, own = part["key"].to_numpy(), part["own"].to_numpy()
-                text, found, _, times = expressions(part["text"].tolist())
-                found, root = found.view(np.int64), np.sqrt(np.bincount(text, times, len(part)))
-                amount = np.maximum(times, 1) / root[text]
-                place = np.minimum(np.searchsorted(known, found), max(len(known) - 1, 0))
-                here = known[place] == found if len(known) else np.zeros(len(found), bool)
-                total = np.bincount(text[here], amount[here] * weights[place[here], own[text[here]]], len(part))
-                text = text[~here]
-                yield pd.DataFrame({  # first a row per text with what is known, then the expressions to be joined
-                    "key": np.concatenate([key, key[text]]), "own": np.concatenate([own, own[text]]),
-                    "summed": np.arange(len(part) + len(text)) < len(part),
-                    "expression": np.concatenate([key, found[~here]]),
-                    "amount": np.concatenate([total, amount[~here]])})
-
-    rows = texts.select("key", "text", "own").mapInPandas(
-        look_up, "key long, own byte, summed boolean, expression long, amount float")
-    weight = F.when(F.col("own") == 0, F.col("none")).when(F.col("own") == 1, F.col("ordinary")).otherwise(F.col("toxic"))
-    value = F.when(F.col("summed"), F.col("amount")).otherwise(F.col("amount") * F.coalesce(weight, F.lit(0.0)))
-    # Equal texts in different batches each bring all their rows.
-    return rows.join(rare, "expression", "left").groupBy("key", "own").agg(
-        (F.sum(value) / F.count(F.when(F.col("summed"), 1))).alias("ratio"))
+    def __init__(self, words: pd.DataFrame, pairs: pd.DataFrame):
+        self.place = {w: k for k, w in enumerate(words["word"], 1)}  # 0: any other word
+        before, word = (pairs[c].map(self.place).to_numpy(np.int64) for c in ("before", "word"))
+        alone, freed, paired = [], [], []
+        for label in ("ordinary", "toxic"):
+            seen, after = words[label].to_numpy(float), words[f"{label}_after"].to_numpy(float)
+            likely = np.maximum(seen - DISCOUNT, 0) + DISCOUNT * np.count_nonzero(seen) * words["share"].to_numpy()
+            likely = np.append(1, likely / max(seen.sum(), 1))
+            kept = np.maximum(pairs[label].to_numpy(float) - DISCOUNT, 0)
+            after = np.append(1, np.maximum(after, 1))
+            free = 1 - np.bincount(before, kept, len(words) + 1) / after
+            alone.append(likely)
+            freed.append(free)
+            paired.append(kept / after[before] + free[before] * likely[word])
+        self.alone, self.freed = alone[1] / alone[0], freed[1] / freed[0]
+        order = np.argsort(before * len(self.alone) + word)
+        self.pairs, self.paired = (before * len(self.alone) + word)[order], (paired[1] / paired[0])[order]
+
+    def rate(self, text: str | None) -> float:
+        """The difference of the two log-likelihoods for each word of the text; 0 without any."""
+        found = np.array([self.place.get(w, 0) for w in split_words(text)], np.int64)
+        if not len(found):
+            return 0.0
+        ratio = self.freed[found[:-1]] * self.alone[found[1:]]
+        if len(self.pairs):
+            pair = found[:-1] * len(self.alone) + found[1:]
+            at = np.minimum(np.searchsorted(self.pairs, pair), len(self.pairs) - 1)
+            ratio = np.where(self.pairs[at] == pair, self.paired[at], ratio)
+        return float(np.log(1 - TOXIC_PART + TOXIC_PART * ratio).mean())
+
+
+def fit_models(learnt: DataFrame, texts: DataFrame) -> Models:
+    """Both models, from ``learnt`` (text, label) and the words of all ``texts``."""
+    pairs = cut_lineage(count_pairs(learnt))
+    after = pairs.groupBy(F.col("before").alias("word")).agg(
+        F.sum("ordinary").alias("ordinary_after"), F.sum("toxic").alias("toxic_after"))
+    words = pairs.groupBy("word").agg(F.sum("ordinary").alias("ordinary"), F.sum("toxic").alias("toxic")) \
+        .filter(F.col("ordinary") + F.col("toxic") >= LEAST_WORD).join(after, "word", "left").fillna(0) \
+        .toPandas().sort_values("word", ignore_index=True)
+    total = count_words(texts, words["word"].tolist()) + 1
+    often = pairs.filter(F.col("ordinary") + F.col("toxic") >= LEAST_PAIR).toPandas()
+    known = often["before"].isin(words["word"]) & often["word"].isin(words["word"])
+    return Models(words.assign(share=total / total.sum()), often[known])
 
 
 def log_odds(ratio: np.ndarray, toxic: np.ndarray, texts: np.ndarray) -> tuple[float, float]:
@@ -167,7 +142,7 @@ def log_odds(ratio: np.ndarray, toxic: np.ndarray, texts: np.ndarray) -> tuple[f
     return float(beta[0]), float(beta[1])
 
 
-def curve(rated: DataFrame) -> tuple[float, float]:
+def fit_curve(rated: DataFrame) -> tuple[float, float]:
     """Slope and offset that turn a ratio into log odds, from rows of ratio and label."""
     tally = rated.groupBy(F.round(F.col("ratio") * STEPS).alias("step")).agg(F.sum("label"), F.count(F.lit(1))).collect()
     if not tally:
@@ -177,54 +152,44 @@ def curve(rated: DataFrame) -> tuple[float, float]:
     return slope * STEPS, offset
 
 
-def with_keys(docs: DataFrame, labels: DataFrame, folds: int, fold: int) -> DataFrame:
-    """``docs`` with _own, the class a document is counted in, and _key, which equal texts of one class share."""
+def labelled_sample(labels: DataFrame, folds: int, fold: int, sample: int) -> DataFrame:
+    """doc_id, label and curve: at most ``sample`` documents of each label, the same in every run."""
     known = one_label(labels, "toxic").filter(~held_out("doc_id", folds, fold))
-    known = small_side(known.select("doc_id", (F.col("label") + 1).cast("byte").alias("_own")))
-    return docs.join(known, "doc_id", "left").withColumn("_own", F.coalesce("_own", F.lit(0).cast("byte"))) \
-        .withColumn("_key", F.xxhash64("text", "_own"))
-
-
-def rate_all(texts: DataFrame) -> tuple[DataFrame, Column]:
-    """_key and ratio of the texts of :func:`with_keys`, and the log odds that a ratio stands for."""
-    spark = texts.sparkSession
-    texts = texts.select("text", F.col("_key").alias("key"), F.col("_own").alias("own"))
-    learnt = texts.filter("own > 0").withColumn("label", F.col("own") - 1)
-    count_expressions(learnt).write.parquet(stored := scratch_location(spark, "expressions"))
-    counts = spark.read.parquet(stored)
-    contexts = cut_lineage(count_contexts(counts))
-    toxic, ordinary = (n or 0 for n in contexts.agg(F.sum("toxic_contexts"), F.sum("ordinary_contexts")).first())
-    usual = toxic / (toxic + ordinary) if toxic and ordinary else 0.5
-    if not (toxic and ordinary):  # nothing sets the classes apart
-        counts = counts.limit(0)
-    often = F.col("ordinary") + F.col("toxic") > learnt.count() / COMMON
-    # A text has a limited number of expressions, so those in more than one of COMMON texts are limited too.
-    common = weigh(counts.filter(often), contexts, usual).toPandas()
-    rated = cut_lineage(rate(texts, common, weigh(counts.filter(~often), contexts, usual)))
-    drop_scratch(spark, stored)
-    slope, offset = curve(rated.filter("own > 0").withColumn("label", F.col("own") - 1))
-    return rated.select(F.col("key").alias("_key"), "ratio"), F.col("ratio") * F.lit(slope) + F.lit(offset)
-
-
-def toxicity(docs: DataFrame, labels: DataFrame, folds: int = 5, fold: int = 0) -> DataFrame:
+    first = Window.partitionBy("label").orderBy(F.xxhash64("doc_id"), "doc_id")
+    return known.withColumn("_rank", F.row_number().over(first)).filter(F.col("_rank") <= sample) \
+        .select("doc_id", "label", (F.col("_rank") % CURVE_FOLD == 0).alias("curve"))
+
+
+def toxic_odds(docs: DataFrame, labels: DataFrame, folds: int = 5, fold: int = 0, sample: int = SAMPLE) -> Column:
+    """The log odds that the text of a row of ``docs`` is toxic.  They depend on nothing but the text."""
+    chosen = F.broadcast(cut_lineage(labelled_sample(labels, folds, fold, sample)))
+    learnt = cut_lineage(docs.select("doc_id", "text").join(chosen, "doc_id").select("text", "label", "curve"))
+    models = docs.sparkSession.sparkContext.broadcast(fit_models(learnt.filter("not curve"), docs))
+
+    @F.pandas_udf("double")
+    def rate(text: pd.Series) -> pd.Series:
+        return text.map(models.value.rate).astype(float)
+
+    slope, offset = fit_curve(learnt.filter("curve").select(rate("text").alias("ratio"), "label"))
+    return rate("text") * F.lit(slope) + F.lit(offset)
+
+
+def toxicity(docs: DataFrame, labels: DataFrame, folds: int = 5, fold: int = 0, sample: int = SAMPLE) -> DataFrame:
     """One row per document: doc_id, held_out, score from 0 to 1, and predicted (1: toxic).
 
-    ``labels`` has doc_id and toxic.  Documents with ``held_out`` set are
-    never learnt from, and the others are rated as if they weren't.  Texts that
-    are null or have no words get the score of a text that fits both models equally.
+    ``labels`` has doc_id and toxic.  At most ``sample`` labelled texts of each
+    class are learnt from, and never those with ``held_out`` set.  Equal texts
+    get equal scores.  Texts that are null or have no words get the score of a
+    text that fits both models equally.
     """
-    texts = with_keys(docs.select("doc_id", "text"), labels, folds, fold)
-    rated, odds = rate_all(texts)
-    return texts.select("doc_id", "_key").join(rated, "_key").select(
-        "doc_id", held_out("doc_id", folds, fold).alias("held_out"), (1 / (1 + F.exp(-odds))).alias("score"),
-        (odds >= 0).cast("int").alias("predicted"))
-
-
-def drop_toxic(docs: DataFrame, labels: DataFrame, folds: int = 5, fold: int = 0) -> DataFrame:
-    """``docs`` without the rows that :func:`toxicity` predicts to be toxic.  Columns stay as they are."""
-    texts = with_keys(docs, labels, folds, fold)
-    rated, odds = rate_all(texts)
-    return texts.join(small_side(rated.filter(odds >= 0).select("_key")), "_key", "left_anti").select(*docs.columns)
+    odds = toxic_odds(docs, labels, folds, fold, sample)
+    return docs.select("doc_id", held_out("doc_id", folds, fold).alias("held_out"), odds.alias("odds")).select(
+        "doc_id", "held_out", (1 / (1 + F.exp(-F.col("odds")))).alias("score"), (F.col("odds") >= 0).cast("int").alias("predicted"))
+
+
+def drop_toxic(docs: DataFrame, labels: DataFrame, folds: int = 5, fold: int = 0, sample: int = SAMPLE) -> DataFrame:
+    """``docs`` without the rows that :func:`toxicity` predicts to be toxic.  Any columns they have stay as they are."""
+    return docs.filter(toxic_odds(docs, labels, folds, fold, sample) < 0)
 
 
 def document_toxicity(spark: SparkSession, root: str) -> DataFrame:

@@ -2,10 +2,11 @@
 
 import random
 import zlib
+from collections import Counter
 
 import numpy as np
 
-from stratus.llm.toxicity import count_expressions, drop_toxic, log_odds, toxicity
+from stratus.llm.toxicity import LEAST_PAIR, LEAST_WORD, drop_toxic, fit_models, log_odds, split_words, toxicity
 
 INSULTS = ["grobnik", "zunkel", "parvox"]  # invented words stand for insults
 
@@ -34,13 +35,59 @@ def test_finds_held_out_toxic_texts(spark):
     assert kept == {i for i, r in got.items() if not r.predicted}
 
 
-def test_every_expression_has_its_own_count(spark):
+def test_equal_texts_get_equal_scores(spark):
+    rows = list(texts(400))
+    text = rows[0][1]
+    same = [(1000 + i, text, i % 2) for i in range(30)]  # labelled both ways, some of them held out
+    docs = spark.createDataFrame([(i, t) for i, t, _ in rows + same], "doc_id long, text string")
+    labels = spark.createDataFrame([(i, k) for i, _, k in rows + same], "doc_id long, toxic int")
+    got = [r for r in toxicity(docs, labels).collect() if r.doc_id >= 1000]
+    assert len({r.held_out for r in got}) == 2 and len({r.score for r in got}) == 1
+
+
+def brute_ratio(learnt, corpus, text):
+    """The mean difference of log-likelihoods, from its definition, one word at a time."""
+    cut, pairs = 0.75, [Counter(), Counter()]
+    for t, label in learnt:
+        pairs[label].update(set(zip(split_words(t), split_words(t)[1:])))
+    seen = [Counter(), Counter()]
+    after = [Counter(), Counter()]
+    for label in (0, 1):
+        for (a, b), n in pairs[label].items():
+            seen[label][b] += n
+            after[label][a] += n
+    known = {w for w in seen[0] | seen[1] if seen[0][w] + seen[1][w] >= LEAST_WORD}
+    often = {p for p in pairs[0] | pairs[1] if pairs[0][p] + pairs[1][p] >= LEAST_PAIR}
+    texts_with = {w: 1 + sum(w in split_words(t) for t in corpus) for w in known}
+
+    def likely(label, a, b):
+        if b not in known:
+            alone = 1
+        else:
+            share = texts_with[b] / sum(texts_with.values())
+            kinds, total = sum(seen[label][w] > 0 for w in known), sum(seen[label][w] for w in known)
+            alone = (max(seen[label][b] - cut, 0) + cut * kinds * share) / total
+        if a not in known:
+            return alone
+        total = max(after[label][a], 1)
+        kept = sum(max(pairs[label][p] - cut, 0) for p in often if p[0] == a) / total
+        own = max(pairs[label][a, b] - cut, 0) / total if (a, b) in often else 0
+        return own + (1 - kept) * alone
+
+    words = split_words(text)
+    return np.mean([np.log(0.99 + 0.01 * likely(1, a, b) / likely(0, a, b)) for a, b in zip(words, words[1:])])
+
+
+def test_models_equal_their_definition(spark):
     rng = random.Random(8)
-    words = ["".join(rng.choices("abcdefghij", k=5)) for _ in range(3000)]
-    rows = [(" ".join(rng.choices(words, k=1500)), i % 2) for i in range(300)]
-    split = [["", *text.split(), ""] for text, _ in rows]
-    known = {w for text in split for w in text[1:]} | {pair for text in split for pair in zip(text, text[1:])}
-    assert count_expressions(spark.createDataFrame(rows, "text string, label int")).count() == len(known)
+    vocabulary = ["".join(rng.choices("abcde", k=2)) for _ in range(25)]
+    learnt = [(" ".join(rng.choices(vocabulary[k % 2 * 5:], k=30)), k % 2) for k in range(60)]
+    corpus = [t for t, _ in learnt] + [" ".join(rng.choices(vocabulary, k=30)) for _ in range(20)] + [None, ""]
+    models = fit_models(spark.createDataFrame(learnt, "text string, label int"),
+                        spark.createDataFrame([(t,) for t in corpus], "text string"))
+    assert len(models.pairs) > 5
+    for text in corpus[-12:-2] + ["unknown " + corpus[0]]:
+        assert abs(models.rate(text) - brute_ratio(learnt, corpus, text)) < 1e-9
 
 
 def test_insults_in_few_texts_count(spark):
