@@ -30,7 +30,8 @@ from stratus.session import cut_lineage, drop_scratch, scratch_location
 from stratus.sources.tables import read_table
 
 LENGTH = 400  # bytes
-BUCKET_BYTES = 4_000_000  # of segments that are sorted together
+BUCKET_BYTES = 1_000_000  # of segments that are sorted together
+ROWS_AT_ONCE = 20_000  # that a task gathers before it passes them on
 PLACE_BITS = 20  # of an anchor's key hold its place, so longer texts are read in parts
 SAMPLE_TEXTS, COMMON_TEXTS = 1000, 10  # a gram in so many texts of the sample is common
 TABLE_BITS = 22
@@ -102,11 +103,12 @@ def cut_segments(texts: DataFrame, length: int, common: np.ndarray) -> DataFrame
     A task cuts each text once, however many copies it meets.
     """
     shared = texts.sparkSession.sparkContext.broadcast(common)
+    columns = ["text_key", "low", "high", "anchor", "content", "twice"]
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         anchors, seen, part = Anchors(length, shared.value), set(), (1 << PLACE_BITS) - length
+        rows = []
         for batch in batches:
-            rows = []
             for key, text in zip(batch["text_key"], batch["text"]):
                 if key in seen:
                     continue
@@ -117,7 +119,10 @@ def cut_segments(texts: DataFrame, length: int, common: np.ndarray) -> DataFrame
                     for low, high, anchor, twice in anchors.segments(data[at:at + part + length - 1]):
                         low, high = at + low, at + high
                         rows.append((key, low, high, anchor, xxhash.xxh3_128_digest(whole[low:high + length - 1]), twice))
-            yield pd.DataFrame(rows, columns=["text_key", "low", "high", "anchor", "content", "twice"])
+                if len(rows) >= ROWS_AT_ONCE:
+                    yield pd.DataFrame(rows, columns=columns)
+                    rows = []
+        yield pd.DataFrame(rows, columns=columns)
 
     return texts.mapInPandas(cut, "text_key binary, low long, high long, anchor long, content binary, twice boolean")
 
@@ -130,15 +135,17 @@ def repeated_inside(texts: DataFrame, wanted: DataFrame, length: int) -> DataFra
                                             F.collect_list("anchor").alias("anchor"))
 
     def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        seen = set()
+        seen, rows, columns = set(), [], ["bucket", "text_key", "low", "data"]
         for batch in batches:
-            rows = []
             for key, text, *places in batch[["text_key", "text", "low", "high", "anchor"]].itertuples(index=False):
                 if key not in seen:
                     seen.add(key)
                     whole = text.encode("utf-8", "surrogatepass")
                     rows += [(anchor % buckets, key, low, whole[low:high + length - 1]) for low, high, anchor in zip(*places)]
-            yield pd.DataFrame(rows, columns=["bucket", "text_key", "low", "data"])
+                if len(rows) >= ROWS_AT_ONCE:
+                    yield pd.DataFrame(rows, columns=columns)
+                    rows = []
+        yield pd.DataFrame(rows, columns=columns)
 
     def solve(rows: pd.DataFrame) -> pd.DataFrame:
         rows = rows.drop_duplicates(["text_key", "low"])
