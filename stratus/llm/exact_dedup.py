@@ -54,11 +54,10 @@ def drop_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
     """``docs`` with one row per distinct text: the one with the smallest id.  All columns stay as they are."""
     kept = copy_groups(docs, id_col, text_col).filter("kept").select(
         F.col("doc_id").alias("_kept_id"), F.col("text_sha256").alias("_kept_text"))
-    text_key = F.sha2(normalised(docs[text_col]), 256)
-    found = docs.join(kept, docs[id_col].eqNullSafe(kept["_kept_id"]) & (text_key == kept["_kept_text"]))
+    rows = docs.select(F.struct("*").alias("row"), F.col(id_col).alias("id"), F.sha2(normalised(text_col), 256).alias("text_key"))
+    found = rows.join(kept, F.col("id").eqNullSafe(F.col("_kept_id")) & (F.col("text_key") == F.col("_kept_text")))
     one = Window.partitionBy("_kept_id", "_kept_text").orderBy("_kept_text")
-    return (found.withColumn("_copy", F.row_number().over(one)).filter("_copy = 1")
-                 .drop("_copy", "_kept_id", "_kept_text"))
+    return found.withColumn("_copy", F.row_number().over(one)).filter("_copy = 1").select("row.*")
 
 
 def duplicate_documents(spark: SparkSession, root: str) -> DataFrame:

@@ -24,7 +24,7 @@ from stratus.sources.tables import read_table
 SLOTS, WIDTH = 1 << 16, 20  # of hashed features; characters looked at in a word, its edges included
 WORD = re.compile(rf"[^\W\d_]{{1,{WIDTH - 2}}}")  # longer runs, as in scripts without spaces, are several words
 MIX = np.uint64(0x9E3779B97F4A7C15)  # an odd constant that spreads bits
-SAMPLE_ROWS, SAMPLE_WORDS = 200, 100  # training texts per language, and successive words taken of each
+SAMPLE_ROWS = 200  # training texts per language
 LENGTH, RUN = 40, 12  # words of a training sequence, and of a stretch in one language on average
 WORDS_KEPT = 200_000
 UNKNOWN = "und"
@@ -123,7 +123,8 @@ def train(words: list[list[str]], languages: list[str], rounds: int = 40, seed:
         labels += [k] * len(part)
     count = len(tokens) // LENGTH
     token, label = np.array(tokens[:count * LENGTH]), np.array(labels[:count * LENGTH])
-    slots = features(list(known))
+    used, token = np.unique(token, return_inverse=True)
+    slots = features(np.array(list(known), dtype=object)[used].tolist())
     start, length = np.arange(count) * LENGTH, np.full(count, LENGTH)
     truth = np.eye(size)[label]
     inner = np.arange(len(token)) % LENGTH != LENGTH - 1
@@ -135,7 +136,7 @@ def train(words: list[list[str]], languages: list[str], rounds: int = 40, seed:
         jump = np.exp(moves - moves.max())
         ahead, back = forward_backward(fit, start, length, jump)
         chance = even(ahead * back)
-        by_word = np.zeros((len(known), size))
+        by_word = np.zeros((len(used), size))
         np.add.at(by_word, token, truth - chance)
         slope = np.stack([np.bincount(slots.ravel(), np.repeat(by_word[:, k], slots.shape[1]), SLOTS) for k in range(size)], 1)
         slope[0] = 0
@@ -151,22 +152,19 @@ def train(words: list[list[str]], languages: list[str], rounds: int = 40, seed:
 
 
 def sample(docs: DataFrame, rows: int = SAMPLE_ROWS) -> pd.DataFrame:
-    """lang and words of at most ``rows`` documents per language, each with a stretch from a random place."""
+    """lang and words of at most ``rows`` documents per language, each with its whole text."""
     ids = docs.filter(F.col("lang").isNotNull()).select("doc_id", "lang", F.xxhash64("doc_id").alias("_draw"))
     first = Window.partitionBy("lang").orderBy("_draw")
     ids = ids.withColumn("_n", F.row_number().over(first)).filter(F.col("_n") <= rows)
 
-    def stretch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def split(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            found = [WORD.findall((t or "").lower()) for t in batch["text"]]
-            at = [draw % max(1, len(w) - SAMPLE_WORDS + 1) for w, draw in zip(found, batch["_draw"])]
-            yield pd.DataFrame({"doc_id": batch["doc_id"], "lang": batch["lang"],
-                                "words": [w[k:k + SAMPLE_WORDS] for w, k in zip(found, at)]})
+            yield batch[["doc_id", "lang"]].assign(words=[WORD.findall((t or "").lower()) for t in batch["text"]])
 
     # The ids are at most ``rows`` per language, so they are small enough to send to every task.
-    chosen = docs.select("doc_id", "text").join(F.broadcast(ids.select("doc_id", "lang", "_draw")), "doc_id")
+    chosen = docs.select("doc_id", "text").join(F.broadcast(ids.select("doc_id", "lang")), "doc_id")
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return chosen.mapInPandas(stretch, f"doc_id {kind}, lang string, words array<string>").toPandas() \
+    return chosen.mapInPandas(split, f"doc_id {kind}, lang string, words array<string>").toPandas() \
         .sort_values("doc_id")
 
 

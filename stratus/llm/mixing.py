@@ -109,7 +109,7 @@ def _round_groups(rows: DataFrame, equal: bool) -> DataFrame:
 
 def mix(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, most: int = MOST_COPIES, seed: int = 7,
         group_rows: int = 5000, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source") -> DataFrame:
-    """One row per document: doc_id, source, size, source_size, target, copies and taken.
+    """One row per document: doc_id, size, source_size, target, taken, source and copies.
 
     ``size`` counts words between ASCII white space; a document without words
     has size 0 and no copies.  ``copies`` is at most ``most``, ``taken`` is
@@ -145,8 +145,8 @@ def mix(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, most: int = MOST_
     for part in done:
         rows = rows.unionByName(part)
     copies = (F.col("whole") + F.round("share")).cast("int")
-    return rows.select("doc_id", "source", "size", "source_size", "target", copies.alias("copies"),
-                       (F.col("size") * copies).cast("long").alias("taken"))
+    return rows.select("doc_id", "size", "source_size", "target", (F.col("size") * copies).cast("long").alias("taken"),
+                       "source", copies.alias("copies"))
 
 
 def mixed_documents(spark: SparkSession, root: str) -> DataFrame:
@@ -160,5 +160,5 @@ def take_mix(docs: DataFrame) -> DataFrame:
     Columns stay as they are.  Rows that share an id are taken equally often.
     """
     copies = mix(docs).groupBy(F.col("doc_id").alias("_id")).agg(F.max("copies").alias("_copies")).filter("_copies > 0")
-    taken = docs.join(copies, docs["doc_id"].eqNullSafe(copies["_id"]))
-    return taken.withColumn("_copy", F.explode(F.array_repeat(F.lit(0), F.col("_copies")))).select(*docs.columns)
+    taken = docs.select(F.struct("*").alias("row"), "doc_id").join(copies, F.col("doc_id").eqNullSafe(F.col("_id")))
+    return taken.select("row", F.explode(F.array_repeat(F.lit(0), F.col("_copies")))).select("row.*")

@@ -296,5 +296,5 @@ def drop_near_duplicates(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     Different texts that share an id are told apart.
     """
     others = with_first(docs, percent).filter("doc_id != _first.doc_id or _text != _first._text").select("doc_id", "_text")
-    return docs.withColumn("_text", F.xxhash64("text")).join(
-        small_side(others.distinct()), ["doc_id", "_text"], "left_anti").select(*docs.columns)
+    rows = docs.select(F.struct("*").alias("row"), "doc_id", F.xxhash64("text").alias("_text"))
+    return rows.join(small_side(others.distinct()), ["doc_id", "_text"], "left_anti").select("row.*")
