@@ -5,11 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stratus.operators import conditions, keyed
+from stratus.operators import conditions
+from stratus.plans.refresh import days_in, insert_by_date
 from stratus.schemas import RAPID_FIELDS
-from stratus.session import scratch_location
+from stratus.session import cut_lineage, scratch_location
 from stratus.sources import current, pws
-from stratus.sources.tables import append_table, read_location, read_table
+from stratus.sources.tables import read_table
 
 RAPID_COLUMNS = [name for _, name, _ in RAPID_FIELDS]
 
@@ -37,15 +38,9 @@ def load_rapid_into(spark: SparkSession, requests: DataFrame, registry: DataFram
 
     Stored rows are never replaced.  Returns the number of rows appended.
     """
-    batch = conditions.rapid_table_rows(current.rapid_rows(requests), registry).select(*RAPID_COLUMNS)
-    stored = read_location(spark, location)
-    new_rows = batch if stored is None else keyed.insert_if_absent(stored, batch, ["station_id", "local_time"])
-    new_rows = new_rows.cache()
-    n = new_rows.count()
-    if n:
-        append_table(new_rows, location)
-    new_rows.unpersist()
-    return n
+    batch = cut_lineage(conditions.rapid_table_rows(current.rapid_rows(requests), registry).select(*RAPID_COLUMNS))
+    days = days_in(batch.select(F.to_date("local_time").alias("day")), "day")
+    return insert_by_date(spark, batch, location, ["station_id", "local_time"], days).count()
 
 
 def load_rapid_observations(spark: SparkSession, root: str, location: str | None = None) -> DataFrame:

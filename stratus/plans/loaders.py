@@ -3,31 +3,22 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from stratus.operators import keyed
+from stratus.plans.refresh import days_in, insert_by_date
 from stratus.schemas import DAY_FILE_FIELDS
-from stratus.session import scratch_location
+from stratus.session import cut_lineage, scratch_location
 from stratus.sources import pws
-from stratus.sources.tables import append_table, read_location, read_table
+from stratus.sources.tables import read_table
 
 DAY_KEY = ["station_id", "local_time"]
 
 
-def insert_new_rows(spark: SparkSession, batch: DataFrame, location: str, keys: list[str]) -> int:
-    """Append the batch rows whose key the stored table lacks; returns how many."""
-    stored = read_location(spark, location)
-    new_rows = batch if stored is None else keyed.insert_if_absent(stored, batch, keys)
-    new_rows = new_rows.cache()
-    n = new_rows.count()
-    if n:
-        append_table(new_rows, location)
-    new_rows.unpersist()
-    return n
-
-
 def load_day_files_into(spark: SparkSession, files: DataFrame, location: str) -> int:
-    """Project landed history files to the day layout and insert new keys only."""
-    return insert_new_rows(spark, pws.day_file_rows(files), location, DAY_KEY)
+    """Project landed history files to the day layout and insert new keys only; returns how many."""
+    batch = cut_lineage(pws.day_file_rows(files))
+    days = days_in(batch.select(F.to_date("local_time").alias("day")), "day")
+    return insert_by_date(spark, batch, location, DAY_KEY, days).count()
 
 
 def load_day_files(spark: SparkSession, root: str, location: str | None = None) -> DataFrame:

@@ -27,7 +27,7 @@ from stratus.operators import keyed, rollups
 from stratus.schemas import DAILY_COLUMNS, HOURLY_COLUMNS, RAW_COLUMNS, RAW_KEY
 from stratus.session import cut_lineage, scratch_location
 from stratus.sources import pws
-from stratus.sources.tables import append_table, overwrite_partitions, read_location, read_table
+from stratus.sources.tables import append_table, overwrite_partitions, read_location
 
 log = logging.getLogger(__name__)
 
@@ -73,23 +73,28 @@ def days_in(df: DataFrame, column: str) -> list[dt.date]:
     return [r[0] for r in df.select(column).distinct().collect() if r[0] is not None]
 
 
-def insert_raw(spark: SparkSession, batch: DataFrame, raw_location: str) -> DataFrame:
-    """Append the batch's keys that raw does not hold yet; returns the appended rows (checkpointed).
+def insert_by_date(spark: SparkSession, batch: DataFrame, location: str, key: list[str], days: list[dt.date]) -> DataFrame:
+    """Append the rows of ``batch`` whose key a table lacks, and return them.
 
-    Only the raw partitions of dates the batch touches are read.
+    The table is partitioned by ``obs_date``, the local date.  Only its
+    partitions of ``days``, the dates in the batch, are read.
     """
-    batch = cut_lineage(batch.withColumn("obs_date", F.to_date("local_time")).select(*RAW_COLUMNS, "obs_date"))
-    stored = read_raw(spark, raw_location)
-    new_rows = batch
+    batch, stored = batch.withColumn("obs_date", F.to_date("local_time")), read_location(spark, location)
     if stored is not None:
-        nearby = stored.filter(F.col("obs_date").isin(days_in(batch, "obs_date")))
-        new_rows = cut_lineage(batch.join(nearby.select(*RAW_KEY, "obs_date"), RAW_KEY + ["obs_date"], "left_anti")
-                                    .select(*RAW_COLUMNS, "obs_date"))
+        nearby = stored.withColumn("obs_date", F.col("obs_date").cast("date")).filter(F.col("obs_date").isin(days))
+        batch = batch.join(nearby.select(*key, "obs_date"), [*key, "obs_date"], "left_anti").select(*batch.columns)
+    new_rows = cut_lineage(batch)
     if not new_rows.isEmpty():
-        append_table(new_rows, raw_location, ["obs_date"])
+        append_table(new_rows, location, ["obs_date"])
     return new_rows
 
 
+def insert_raw(spark: SparkSession, batch: DataFrame, raw_location: str) -> DataFrame:
+    """Append the batch's keys that raw does not hold yet; returns the appended rows."""
+    batch = cut_lineage(batch.select(*RAW_COLUMNS))
+    return insert_by_date(spark, batch, raw_location, RAW_KEY, days_in(batch.select(F.to_date("local_time").alias("day")), "day"))
+
+
 def refresh_rollups(spark: SparkSession, touched: DataFrame, locations: dict[str, str]) -> None:
     """Recompute the hourly and daily rows of the touched days (column ``day``) from raw and store them.
 
@@ -116,13 +121,13 @@ def refresh_tables(spark: SparkSession, landing: str, warehouse: str) -> Refresh
     files = spark.read.parquet(landing)
     done = read_location(spark, locations["log"])
     new_files = files if done is None else files.join(done.select("file_id"), "file_id", "left_anti")
-    counts = pws.file_status_counts(new_files).first()
-    batch = cut_lineage(pws.raw_observations(new_files))
-    new_rows = insert_raw(spark, batch, locations["raw"]).count()
-    touched = batch.select("station_id", F.to_date("local_time").alias("day")).distinct()
+    rows = cut_lineage(pws.files_and_observations(new_files))
+    counts = pws.count_statuses(rows)
+    touched = rows.select("station_id", F.to_date("local_time").alias("day")).dropna().distinct()
+    new_rows = insert_by_date(spark, pws.observations_of(rows), locations["raw"], RAW_KEY, days_in(touched, "day")).count()
     refresh_rollups(spark, touched, locations)
     append_table(cut_lineage(new_files.select("file_id", "file_path", "landed_at")), locations["log"])
-    report = RefreshReport(files=sum(counts[s] for s in counts.asDict()), with_observations=counts["with_observations"],
+    report = RefreshReport(files=sum(counts.values()), with_observations=counts["with_observations"],
                            empty=counts["empty"], error_body=counts["error_body"], unparseable=counts["unparseable"],
                            new_raw_rows=new_rows, touched_station_days=touched.count())
     log.info("refresh: %s", report)
@@ -136,8 +141,3 @@ def refresh_weather_tables(spark: SparkSession, root: str, warehouse: str | None
     refresh_tables(spark, landing, warehouse)
     refresh_tables(spark, landing, warehouse)
     return read_hourly(spark, table_locations(warehouse)["hourly"])
-
-
-def landed_table(spark: SparkSession, root: str) -> DataFrame:
-    """The landed history files."""
-    return read_table(spark, root, "pws_files")

@@ -5,18 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stratus.schemas import CURRENT_FIELDS, CURRENT_PAYLOAD, JSON_OPTIONS, RAPID_FIELDS
-from stratus.sources.pws import WITH_OBSERVATIONS, payload_status, project_mapping
+from stratus.schemas import CURRENT_FIELDS, CURRENT_PAYLOAD, RAPID_FIELDS
+from stratus.sources.pws import WITH_OBSERVATIONS, project_mapping, with_payload
 
 
 def parse_responses(requests: DataFrame) -> DataFrame:
     """Requests with ``_first`` (first observation, or null) and ``ok``."""
-    payload = F.from_json(F.col("body"), CURRENT_PAYLOAD, JSON_OPTIONS)
-    parsed = requests.withColumn("_payload", payload)
-    ok = payload_status(F.col("_payload"), F.col("body")) == WITH_OBSERVATIONS
+    parsed = with_payload(requests, CURRENT_PAYLOAD)
+    ok = F.col("status") == WITH_OBSERVATIONS
     return (parsed.withColumn("ok", ok)
                   .withColumn("_first", F.when(F.col("ok"), F.get(F.col("_payload.observations"), 0)))
-                  .drop("_payload", "body"))
+                  .drop("_payload", "status", "body"))
 
 
 def current_conditions(requests: DataFrame) -> DataFrame:

@@ -21,33 +21,35 @@ WITH_OBSERVATIONS, EMPTY, ERROR_BODY, UNPARSEABLE = "with_observations", "empty"
 FILE_ORDER = ["landed_at", "file_path", "file_id", "pos"]
 
 
-def payload_status(payload: Column, body: Column) -> Column:
-    """Classify a parsed body.
+def with_payload(files: DataFrame, schema: T.StructType) -> DataFrame:
+    """``files`` with ``_payload``, the parsed body, and ``status``.
 
     A body that is empty or not valid JSON is ``unparseable``; valid JSON
     without an observations array is ``error_body``; an empty array is
     ``empty``.  A field of the wrong type inside valid JSON only nulls
-    that field, so validity is checked on the text when the parser flags it.
-    The parser stops where the document ends; text that follows makes the body
-    invalid, which shows when the body is put into an array before a 0.
+    that field.  The parser stops where a document ends, so bodies are read as
+    the one element of an array: text after the document then breaks the array
+    in the same pass.  Only bodies that aren't one readable element are looked
+    at again.
     """
-    obs = payload.getField("observations")
-    corrupt = payload.getField(CORRUPT_COLUMN)
+    body = F.col("body")
+    wrapped = F.from_json(F.concat(F.lit('{"bodies":['), body, F.lit('],"end":0}')), T.StructType([
+        T.StructField("bodies", T.ArrayType(schema)), T.StructField("end", T.IntegerType())]), JSON_OPTIONS)
+    bodies = F.when(F.col("_wrapped.end") == 0, F.col("_wrapped.bodies"))  # an unclosed body hides the end
+    observations = bodies[0].getField("observations")
     alone = F.get_json_object(F.concat(F.lit("["), body, F.lit(",0]")), "$[1]").eqNullSafe("0")
-    readable = F.get_json_object(body, "$").isNotNull()
-    invalid = payload.isNull() | (corrupt.isNotNull() & ~readable) | (~alone & readable)
-    return (F.when(invalid, F.lit(UNPARSEABLE))
-             .when(obs.isNull(), F.lit(ERROR_BODY))
-             .when(F.size(obs) == 0, F.lit(EMPTY))
-             .otherwise(F.lit(WITH_OBSERVATIONS)))
+    one = F.coalesce(F.size(bodies) == 1, F.lit(False))
+    status = (F.when(~one, F.when(alone & F.get_json_object(body, "$").isNotNull(), F.lit(ERROR_BODY))
+                            .otherwise(F.lit(UNPARSEABLE)))
+               .when(observations.isNull(), F.lit(ERROR_BODY))
+               .when(F.size(observations) == 0, F.lit(EMPTY))
+               .otherwise(F.lit(WITH_OBSERVATIONS)))
+    return files.withColumn("_wrapped", wrapped).withColumns({"_payload": F.when(one, bodies[0]), "status": status}).drop("_wrapped")
 
 
 def parse_landed_files(files: DataFrame, payload_schema: T.StructType = HISTORY_PAYLOAD) -> DataFrame:
     """Landed files with ``_payload`` (parsed body) and ``status`` columns; drops ``body``."""
-    payload = F.from_json(F.col("body"), payload_schema, JSON_OPTIONS)
-    return (files.withColumn("_payload", payload)
-                 .withColumn("status", payload_status(F.col("_payload"), F.col("body")))
-                 .drop("body"))
+    return with_payload(files, payload_schema).drop("body")
 
 
 def project_mapping(element: str, mapping: list[tuple[str, str, T.DataType]]) -> list[Column]:
@@ -106,6 +108,30 @@ def raw_observations(files: DataFrame) -> DataFrame:
     return first_landed(flat, RAW_KEY).select(*RAW_COLUMNS)
 
 
+def files_and_observations(files: DataFrame) -> DataFrame:
+    """file order, status and raw columns of every observation; a file without any has one row, whose pos is null.
+
+    :func:`count_statuses` and :func:`observations_of` read it, so that files
+    are parsed once for both.
+    """
+    parsed = parse_landed_files(files.select("file_id", "file_path", "landed_at", "body"))
+    found = F.when(F.col("status") == WITH_OBSERVATIONS, F.col("_payload.observations"))
+    return parsed.select("file_id", "file_path", "landed_at", "status", F.posexplode_outer(found).alias("pos", "obs")) \
+        .select("file_id", "file_path", "landed_at", "status", "pos", *project_mapping("obs", RAW_FIELDS))
+
+
+def count_statuses(rows: DataFrame) -> dict[str, int]:
+    """How many files had each status, from :func:`files_and_observations`."""
+    first = rows.filter(F.coalesce(F.col("pos"), F.lit(0)) == 0)
+    return first.agg(*[F.count_if(F.col("status") == s).alias(s)
+                       for s in (WITH_OBSERVATIONS, EMPTY, ERROR_BODY, UNPARSEABLE)]).first().asDict()
+
+
+def observations_of(rows: DataFrame) -> DataFrame:
+    """The raw observation table, from :func:`files_and_observations`."""
+    return first_landed(rows.filter(F.col("pos").isNotNull()), RAW_KEY).select(*RAW_COLUMNS)
+
+
 def landed_file_health(files: DataFrame) -> DataFrame:
     """Per station alias: file counts by status, observations and landing span."""
     parsed = parse_landed_files(files.select("station_alias", "landed_at", "body"))
@@ -123,13 +149,6 @@ def landed_file_health(files: DataFrame) -> DataFrame:
     ))
 
 
-def file_status_counts(files: DataFrame) -> DataFrame:
-    """One row: how many files had each status (for job reports)."""
-    parsed = parse_landed_files(files.select("body"))
-    return parsed.agg(*[F.count_if(F.col("status") == s).alias(s)
-                        for s in (WITH_OBSERVATIONS, EMPTY, ERROR_BODY, UNPARSEABLE)])
-
-
 def day_file_rows(files: DataFrame) -> DataFrame:
     """History elements in the 14-column one-day layout, one row per (station_id, local_time).
 
