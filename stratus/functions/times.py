@@ -34,10 +34,6 @@ def seconds_past_hour(ts: Column) -> Column:
     return F.pmod(F.unix_micros(ts), F.lit(3600 * MICROS_PER_SECOND)) / F.lit(float(MICROS_PER_SECOND))
 
 
-def ntz_literal(value: str) -> Column:
-    return F.lit(value).cast("timestamp_ntz")
-
-
 def instant_literal(value: str) -> Column:
     """An instant written as ISO text; text without a zone is read as UTC."""
     text = value if _has_zone(value) else value + "Z"

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stratus.functions.units import HPA_PER_INHG, f_to_c
+from stratus.functions.units import convert_units
 
 
 def nearest_in_time(rows: DataFrame, reports: DataFrame, key: str, minutes: int) -> DataFrame:
@@ -33,9 +33,10 @@ def airport_bias(raw: DataFrame, reports: DataFrame, nearest: DataFrame, minutes
     ``reports`` has station_id, time_utc, temp_c, dewpoint_c and pressure_hpa.
     Medians are rounded to two places; one without values is null.
     """
-    rows = nearest.join(raw.filter(F.col("utc_time").isNotNull()).select(
-        "station_id", "utc_time", f_to_c(F.col("avg_temp")).alias("temp_c"), f_to_c(F.col("avg_dewpt")).alias("dewpoint_c"),
-        (F.col("pressure_max") * HPA_PER_INHG).alias("pressure_hpa")), "station_id", "left")
+    measures = {"avg_temp": "temp_c", "avg_dewpt": "dewpoint_c", "pressure_max": "pressure_hpa"}
+    metric = convert_units(raw.filter(F.col("utc_time").isNotNull()).select("station_id", "utc_time", *measures), {
+        "avg_temp": "f_to_c", "avg_dewpt": "f_to_c", "pressure_max": "inhg_to_hpa"}).withColumnsRenamed(measures)
+    rows = nearest.join(metric, "station_id", "left")
     airport = reports.select(F.col("station_id").alias("airport_id"), "time_utc", "temp_c", "dewpoint_c", "pressure_hpa")
     matched = nearest_in_time(rows, airport, "airport_id", minutes)
     return matched.groupBy("station_id", "airport_id", "distance_km").agg(F.count("report").alias("pairs"), *[

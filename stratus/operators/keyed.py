@@ -59,12 +59,6 @@ def upsert(target: DataFrame, batch: DataFrame, keys: list[str]) -> DataFrame:
     return joined.select(*keys, *picked, *kept).select(*target.columns)
 
 
-def replace_keys(target: DataFrame, batch: DataFrame, keys: list[str]) -> DataFrame:
-    """Upsert where the batch carries every column: target minus batch keys, plus batch."""
-    return (target.join(batch.select(*keys), on=keys, how="left_anti")
-                  .unionByName(batch.select(*target.columns)))
-
-
 def assert_unique_keys(batch: DataFrame, keys: list[str]) -> None:
     """Raise :class:`DuplicateKeyError` if any non-null key occurs twice."""
     cond = F.lit(True)

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -157,8 +155,3 @@ def air_batch(records: DataFrame) -> DataFrame:
 def water_batch(records: DataFrame) -> DataFrame:
     """Records taken exactly at minute 10 of their hour."""
     return records.filter(seconds_past_hour(F.col("time_utc")) == 600).select(*WATER_TABLE_COLUMNS)
-
-
-def utc_bounds(as_of: str, hours: int) -> tuple[dt.datetime, dt.datetime]:
-    end = dt.datetime.fromisoformat(as_of.replace("Z", "+00:00"))
-    return end - dt.timedelta(hours=hours), end

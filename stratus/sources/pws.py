@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from stratus.functions.units import nan_to_null
-from stratus.schemas import (CORRUPT_COLUMN, DAY_FILE_FIELDS, HISTORY_PAYLOAD, JSON_OPTIONS, RAW_COLUMNS,
+from stratus.schemas import (DAY_FILE_FIELDS, HISTORY_PAYLOAD, JSON_OPTIONS, RAW_COLUMNS,
                              RAW_FIELDS, RAW_KEY)
 from stratus.session import cut_lineage
 
