@@ -7,6 +7,8 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from stratus.functions.times import floor_hour_ntz
+
 CALM_MPH = 1.0
 SECTOR_DEGREES = 10
 
@@ -31,6 +33,26 @@ def wind_rose_hourly(raw: DataFrame) -> DataFrame:
                       F.col("median_speed").cast("double"))
 
 
+CALM_SUM = 0.001
+
+
+def hourly_wind(raw: DataFrame) -> DataFrame:
+    """Per station and local hour: mean speed, highest gust, and the direction the wind came from.
+
+    The direction is that of the vector sum of the hour's readings, in degrees
+    from north, so 350 and 10 give 0.  It is null when winds cancel out or no
+    reading has both speed and direction.
+    """
+    rows = raw.filter(F.col("station_id").isNotNull() & F.col("local_time").isNotNull())
+    angle = F.radians(F.pmod("avg_wnd_dir", F.lit(360.0)))
+    sums = rows.groupBy("station_id", floor_hour_ntz(F.col("local_time")).alias("hour")).agg(
+        F.avg("avg_wnd_spd").alias("wind_speed_avg"), F.max("avg_wnd_gust").alias("wind_gust_max"),
+        F.sum(F.col("avg_wnd_spd") * F.sin(angle)).alias("east"), F.sum(F.col("avg_wnd_spd") * F.cos(angle)).alias("north"))
+    degrees = F.round(F.pmod(F.degrees(F.atan2("east", "north")), F.lit(360.0)), 1)
+    return sums.select("station_id", "hour", "wind_speed_avg", "wind_gust_max", F.when(
+        F.hypot("east", "north") >= CALM_SUM, F.when(degrees >= 360, 0.0).otherwise(degrees)).alias("wind_dir_deg"))
+
+
 def daily_temperature_trend(daily: DataFrame, start: str, end: str) -> DataFrame:
     """Least-squares slope and intercept of daily mean temperature against days since ``start``."""
     s, e = dt.date.fromisoformat(start), dt.date.fromisoformat(end)

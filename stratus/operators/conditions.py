@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from stratus.functions.times import utc_date
+from stratus.functions.times import floor_hour_ntz, utc_date
 from stratus.operators.keyed import first_by_key
 from stratus.operators.sequence import fill_forward
 from stratus.session import cut_lineage
@@ -117,3 +117,26 @@ def with_stored_fallback(current: DataFrame, raw: DataFrame) -> DataFrame:
                    .withColumns({f: F.when(use, F.col(f"latest.{f}")).otherwise(F.col(f)) for f in STORED_FIELDS}
                                 | {"fallback": use})
                    .drop("latest"))
+
+
+LIVE_MEASURES = {"temp_avg": (F.avg, "temp"), "temp_min": (F.min, "temp"), "temp_max": (F.max, "temp"), "humidity_avg": (F.avg, "humidity"),
+                 "wind_speed_avg": (F.avg, "wind_speed"), "wind_gust_max": (F.max, "wind_gust"), "dew_point_avg": (F.avg, "dew_point")}
+LIVE_HOUR_COLUMNS = ["station_id", "hour", *LIVE_MEASURES, "provisional"]
+
+
+def live_hours(current: DataFrame) -> DataFrame:
+    """Hourly rows of live readings, marked provisional.
+
+    A reading that answered several requests counts once, as the latest gave it.
+    """
+    readings = first_by_key(current.filter(~F.col("expired")), ["station_id", "timestamp_local"], latest_order())
+    return readings.groupBy("station_id", floor_hour_ntz(F.col("timestamp_local")).alias("hour")).agg(
+        *[f(c).alias(name) for name, (f, c) in LIVE_MEASURES.items()]).withColumn("provisional", F.lit(True))
+
+
+def prefer_history(stored: DataFrame | None, arrived: DataFrame) -> DataFrame:
+    """One row per station and hour: history before provisional rows, then arrived rows before stored ones."""
+    rows = arrived.withColumn("_stored", F.lit(False))
+    if stored is not None:
+        rows = rows.unionByName(stored.withColumn("_stored", F.lit(True)))
+    return first_by_key(rows, ["station_id", "hour"], [F.col("provisional"), F.col("_stored")]).drop("_stored")

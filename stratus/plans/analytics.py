@@ -35,6 +35,11 @@ def wind_rose_hourly(spark: SparkSession, root: str) -> DataFrame:
     return climate.wind_rose_hourly(weather.raw_table(spark, root))
 
 
+def hourly_wind_direction(spark: SparkSession, root: str) -> DataFrame:
+    """Hourly wind speed, gust and mean direction per station, for charts with direction arrows."""
+    return climate.hourly_wind(weather.raw_table(spark, root))
+
+
 def daily_temperature_trend(spark: SparkSession, root: str, start: str = TREND_START, end: str = TREND_END) -> DataFrame:
     """Per station, least-squares slope and intercept of daily mean temperature between two dates."""
     return climate.daily_temperature_trend(rollups.rollup_daily(weather.raw_table(spark, root)), start, end)

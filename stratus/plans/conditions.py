@@ -5,12 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stratus.operators import conditions
+from stratus.operators import conditions, rollups
 from stratus.plans.refresh import days_in, insert_by_date
 from stratus.schemas import RAPID_FIELDS
 from stratus.session import cut_lineage, scratch_location
 from stratus.sources import current, pws
-from stratus.sources.tables import read_table
+from stratus.sources.tables import overwrite_partitions, read_location, read_table
 
 RAPID_COLUMNS = [name for _, name, _ in RAPID_FIELDS]
 
@@ -58,3 +58,26 @@ def current_conditions_fallback(spark: SparkSession, root: str) -> DataFrame:
     live = current.current_conditions(requests_table(spark, root))
     raw = pws.raw_observations(read_table(spark, root, "pws_files"))
     return conditions.with_stored_fallback(live, raw).select(*current.CURRENT_COLUMNS)
+
+
+def store_hours(spark: SparkSession, arrived: DataFrame, location: str) -> None:
+    """Bring hourly rows of history or live readings into a stored table, where history replaces provisional hours.
+
+    ``arrived`` holds whole hours.  Only the months it touches are rewritten.
+    """
+    month = F.trunc(F.to_date("hour"), "month")
+    arrived, stored = cut_lineage(arrived.select(*conditions.LIVE_HOUR_COLUMNS)), read_location(spark, location)
+    if stored is not None:
+        months = days_in(arrived.select(month.alias("month")), "month")
+        stored = stored.filter(F.col("month").cast("date").isin(months)).drop("month")
+    merged = cut_lineage(conditions.prefer_history(stored, arrived).withColumn("month", month))
+    overwrite_partitions(merged, location, ["month"])
+
+
+def hourly_with_live_conditions(spark: SparkSession, root: str, location: str | None = None) -> DataFrame:
+    """Store the hours of live readings, then the landed history, which replaces those it covers."""
+    location = location or scratch_location(spark, "hourly-live")
+    store_hours(spark, conditions.live_hours(current.current_conditions(requests_table(spark, root))), location)
+    history = rollups.rollup_hourly(pws.raw_observations(read_table(spark, root, "pws_files")))
+    store_hours(spark, history.withColumn("provisional", F.lit(False)), location)
+    return spark.read.parquet(location).select(*conditions.LIVE_HOUR_COLUMNS)
