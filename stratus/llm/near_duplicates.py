@@ -96,6 +96,12 @@ def unpacked(column: pd.Series, kind: type) -> np.ndarray:
     return np.frombuffer(b"".join(column), kind)
 
 
+def with_counts(rows: list[tuple], sets: np.ndarray, times: np.ndarray) -> list[tuple]:
+    """``rows`` with counts of ``sets`` spread over them by set, so that no bucket receives those of every batch."""
+    parts = {place: values for place, *values in packed(np.abs(sets // 2) % len(rows), sets, times)}
+    return [(*row, *parts.get(i, (b"", b""))) for i, row in enumerate(rows)]
+
+
 def shared_counts(docs: DataFrame, buckets: int, percent: int = PERCENT) -> DataFrame:
     """set_id and shared: at least how many of a set's smallest hashes another set has too.
 
@@ -118,8 +124,7 @@ def shared_counts(docs: DataFrame, buckets: int, percent: int = PERCENT) -> Data
             known, times = np.unique(owner[count[place] > 1], return_counts=True)
             names = np.where(count > 1, MANY, owner[first])
             rows = list(packed((hashes % np.uint64(buckets)).astype(np.int64), hashes, names))
-            yield pd.DataFrame([(*r, b"", b"") for r in rows[1:]] + [(*rows[0], known.tobytes(), times.tobytes())],
-                               columns=["bucket", "hashes", "names", "known", "times"])
+            yield pd.DataFrame(with_counts(rows, known, times), columns=["bucket", "hashes", "names", "known", "times"])
 
     def meet(rows: pd.DataFrame) -> pd.DataFrame:
         """Counts by set, dealt by set for the next step."""

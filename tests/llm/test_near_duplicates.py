@@ -3,6 +3,7 @@
 import random
 import re
 
+import numpy as np
 import pytest
 
 from stratus.llm import near_duplicates as nd
@@ -69,3 +70,13 @@ def test_dropping_tells_texts_with_one_id_apart(spark):
     docs = spark.createDataFrame([(1, "a b c"), (2, "A b c"), (2, "d e f"), (3, "x y z"), (3, "X y z")], "doc_id long, text string")
     left = sorted((r.doc_id, r.text.lower()) for r in nd.drop_near_duplicates(docs).collect())
     assert left == [(1, "a b c"), (2, "d e f"), (3, "x y z")]
+
+
+def test_counts_are_spread_over_all_buckets():
+    rng = np.random.default_rng(1)
+    sets, times = rng.integers(-2**63, 2**63 - 1, 5_000), rng.integers(1, 9, 5_000)
+    rows = nd.with_counts([(b, b"h", b"n") for b in range(100)], sets, times)
+    assert max(len(r[3]) for r in rows) < 8 * 100 and all(len(r[3]) == len(r[4]) for r in rows)
+    sent = {s: t for r in rows for s, t in zip(np.frombuffer(r[3], np.int64), np.frombuffer(r[4], np.int64))}
+    assert sent == dict(zip(sets, times))
+    assert nd.with_counts([(7, b"h", b"n")], sets[:0], times[:0]) == [(7, b"h", b"n", b"", b"")]
