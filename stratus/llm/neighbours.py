@@ -5,12 +5,15 @@ it lies on, and keeps the strings sorted.  A query goes down each tree to the
 rows that share its longest prefix, then up in all trees at once, one bit at a
 time, until they hold enough candidates, which are compared exactly.
 
-Rows and queries are dealt into blocks, and each pair of blocks is searched by
-one task of bounded size; the best per query over all blocks are the result.
+Rows are dealt into blocks of bounded size, each with one forest that all
+queries pass through in batches; the best per query over all blocks are the
+result.  Rows are shuffled once, however many queries there are.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -77,6 +80,29 @@ class Forest:
         return found
 
 
+class Block:
+    """The rows of one block with their forest, ready to answer queries."""
+
+    def __init__(self, rows: pd.DataFrame, longest: float, k: int, reach: float) -> None:
+        rows = rows.sort_values("vec_id", kind="stable")
+        self.ids, self.k, self.enough = rows["vec_id"].to_numpy(), k, reach * len(rows)
+        self.forest = Forest(np.array(rows["embedding"].tolist(), dtype=float), longest)
+        self.least = k + int(np.unique(self.ids, return_counts=True)[1].max())  # a query's own rows don't count
+
+    def answers(self, queries: pd.DataFrame) -> pd.DataFrame:
+        """query_id, vec_id and score of the best ``k`` rows found for each query."""
+        out, wanted = [], np.array(queries["embedding"].tolist(), dtype=float)
+        for q, x, near in zip(queries["vec_id"], wanted, self.forest.search(wanted, self.enough, self.least)):
+            near = near[self.ids[near] != q]
+            score = self.forest.vectors[near] @ x
+            if len(near) > self.k:  # all that tie with the last one stay, in order of their ids
+                keep = score >= np.partition(score, -self.k)[-self.k]
+                near, score = near[keep], score[keep]
+            best = np.argsort(-score, kind="stable")[:self.k]
+            out.append(pd.DataFrame({"query_id": q, "vec_id": self.ids[near[best]], "score": score[best]}))
+        return pd.concat(out)
+
+
 def usable(vector: str | Column) -> Column:
     """True for vectors that have a direction: not null, not zero, every component finite."""
     finite = F.forall(vector, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
@@ -89,45 +115,37 @@ def nearest(rows: DataFrame, queries: DataFrame, k: int = 20, reach: float = REA
 
     Both tables have vec_id and embedding; a query never finds a row with its
     own id.  Scores are double-precision inner products of the vectors as they
-    are, and equal scores go by the smaller vec_id.  Vectors that are null,
-    zero or not finite take no part, and vectors of different lengths never meet.
+    are, and equal scores go by the smaller vec_id.  Rows without an id
+    and vectors that are null, zero or not finite take no part, and vectors of different lengths never meet.
     """
     def clean(df: DataFrame) -> DataFrame:
-        return df.filter(usable("embedding")).select(
+        return df.filter(F.col("vec_id").isNotNull() & usable("embedding")).select(
             "vec_id", F.transform("embedding", lambda x: x.cast("double")).alias("embedding"),
             F.size("embedding").alias("width"))
 
     rows, queries = clean(rows), clean(queries)
     norm = F.sqrt(F.aggregate("embedding", F.lit(0.0), lambda s, x: s + x * x))
     count, longest = rows.agg(F.count(F.lit(1)), F.max(norm)).first()
-    asked = queries.count()
-    parts, asks = max(1, -(-count // block_rows)), max(1, -(-asked // block_queries))
-    block = lambda n: F.pmod(F.xxhash64("vec_id"), F.lit(n)).cast("int")
-    every = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
-    rows = rows.withColumn("part", block(parts)).withColumn("ask", every(asks))
-    queries = queries.withColumn("ask", block(asks)).withColumn("part", every(parts))
-
-    def search(own: pd.DataFrame, asking: pd.DataFrame) -> pd.DataFrame:
-        out = []
-        if len(own) and len(asking):
-            own = own.sort_values("vec_id", kind="stable")
-            ids, vectors = own["vec_id"].to_numpy(), np.array(own["embedding"].tolist(), dtype=float)
-            wanted = np.array(asking["embedding"].tolist(), dtype=float)
-            least = k + int(np.unique(ids, return_counts=True)[1].max())  # a query's own rows don't count
-            found = Forest(vectors, longest).search(wanted, reach * len(own), least)
-            for q, x, near in zip(asking["vec_id"], wanted, found):
-                near = near[ids[near] != q]
-                score = vectors[near] @ x
-                if len(near) > k:  # all that tie with the last one stay, in order of their ids
-                    keep = score >= np.partition(score, -k)[-k]
-                    near, score = near[keep], score[keep]
-                best = np.argsort(-score, kind="stable")[:k]
-                out.append(pd.DataFrame({"query_id": q, "vec_id": ids[near[best]], "score": score[best]}))
-        return pd.concat(out) if out else pd.DataFrame({"query_id": [], "vec_id": [], "score": []})
-
-    keys = ["part", "ask", "width"]
-    found = rows.groupBy(*keys).cogroup(queries.groupBy(*keys)).applyInPandas(
-        search, "query_id long, vec_id long, score double")
+    blocks = max(1, -(-count // block_rows))
+    own = rows.select("*", F.pmod(F.xxhash64("vec_id"), F.lit(blocks)).cast("int").alias("block"), F.lit(False).alias("asks"))
+    asking = queries.select("*", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("block"), F.lit(True).alias("asks"))
+
+    def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        """Builds each block's forest from its rows, which come first, and sends the queries behind them through it."""
+        at, held, block = None, [], None
+        for batch in batches:
+            for (*place, asks), part in batch.groupby(["block", "width", "asks"]):
+                if place != at:
+                    at, held, block = place, [], None
+                if not asks:
+                    held.append(part)
+                elif held:
+                    block = block or Block(pd.concat(held), longest, k, reach)
+                    for first in range(0, len(part), block_queries):
+                        yield block.answers(part.iloc[first:first + block_queries])
+
+    found = own.union(asking).repartitionById(blocks, "block").sortWithinPartitions("block", "width", "asks") \
+        .mapInPandas(search, "query_id long, vec_id long, score double")
     best = Window.partitionBy("query_id").orderBy(F.col("score").desc(), "vec_id")
     return found.withColumn("rank", F.row_number().over(best)).filter(F.col("rank") <= k) \
         .select("query_id", "rank", "vec_id", "score")

@@ -40,7 +40,7 @@ def test_every_query_gets_all_its_neighbours(spark, count, equal):
 def test_ties_and_unusable_vectors(spark):
     rows = [(i, [1.0, 0.0]) for i in range(40)] + [
         (50, None), (51, [0.0, 0.0]), (52, [float("nan"), 1.0]), (53, [None, 1.0]), (54, [float("inf"), 0.0]), (55, [1.0]),
-        (56, [])]
+        (56, []), (None, [1.0, 0.0])]
     table = spark.createDataFrame(rows, KIND)
     got = nearest(table, table, 5).collect()
     assert {r.query_id for r in got} == set(range(40))
