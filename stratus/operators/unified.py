@@ -46,3 +46,13 @@ def unified_observations(raw: DataFrame, metar: DataFrame, buoy_records: DataFra
                 .otherwise(F.lit("ndbc"))
     rows = rows.withColumn("provider", provider)
     return resolve_rows(rows, registry, code="station_id").select(*UNIFIED_COLUMNS)
+
+
+def hourly_observations(rows: DataFrame) -> DataFrame:
+    """Hourly figures per source and station from :func:`unified_observations`; nulls are skipped."""
+    seconds = F.unix_seconds("time_utc")
+    hour = F.timestamp_seconds(seconds - F.pmod(seconds, F.lit(3600)))
+    return rows.groupBy("source", "station_id", hour.alias("hour_utc"), "canonical_key").agg(
+        F.count(F.lit(1)).alias("observations"), F.avg("temp_c").alias("temp_avg_c"), F.min("temp_c").alias("temp_min_c"),
+        F.max("temp_c").alias("temp_max_c"), F.avg("dewpoint_c").alias("dewpoint_avg_c"), F.avg("humidity").alias("humidity_avg"),
+        F.avg("wind_mps").alias("wind_avg_mps"), F.max("gust_mps").alias("gust_max_mps"), F.avg("pressure_hpa").alias("pressure_avg_hpa"))
