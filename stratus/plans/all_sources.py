@@ -48,7 +48,7 @@ def read_hourly(spark: SparkSession, warehouse: str) -> DataFrame:
 
 def take_in(spark: SparkSession, landed: dict[str, DataFrame], run: int, warehouse: str) -> tuple[Days, int]:
     """Merge new input into each source's own table; returns the UTC days touched and how many files were unreadable."""
-    files = cut_lineage(pws.files_and_observations(landed["pws_files"]))
+    files = cut_lineage(pws.files_and_observations(pws.with_few_bodies_a_file(landed["pws_files"])))
     counts = pws.count_statuses(files)
     local_days = days_in(files.select(F.to_date("local_time").alias("day")), "day")
     insert_by_date(spark, pws.observations_of(files), f"{warehouse}/pws", RAW_KEY, local_days)

@@ -56,7 +56,7 @@ def load_rapid_observations(spark: SparkSession, root: str, location: str | None
 def current_conditions_fallback(spark: SparkSession, root: str) -> DataFrame:
     """Current conditions per request; expired ones show the station's latest stored observation."""
     live = current.current_conditions(requests_table(spark, root))
-    raw = pws.raw_observations(read_table(spark, root, "pws_files"))
+    raw = pws.raw_observations(pws.with_few_bodies_a_file(read_table(spark, root, "pws_files")))
     return conditions.with_stored_fallback(live, raw).select(*current.CURRENT_COLUMNS)
 
 
@@ -78,6 +78,6 @@ def hourly_with_live_conditions(spark: SparkSession, root: str, location: str |
     """Store the hours of live readings, then the landed history, which replaces those it covers."""
     location = location or scratch_location(spark, "hourly-live")
     store_hours(spark, conditions.live_hours(current.current_conditions(requests_table(spark, root))), location)
-    history = rollups.rollup_hourly(pws.raw_observations(read_table(spark, root, "pws_files")))
+    history = rollups.rollup_hourly(pws.raw_observations(pws.with_few_bodies_a_file(read_table(spark, root, "pws_files"))))
     store_hours(spark, history.withColumn("provisional", F.lit(False)), location)
     return spark.read.parquet(location).select(*conditions.LIVE_HOUR_COLUMNS)

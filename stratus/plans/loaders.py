@@ -24,7 +24,7 @@ def load_day_files_into(spark: SparkSession, files: DataFrame, location: str) ->
 def load_day_files(spark: SparkSession, root: str, location: str | None = None) -> DataFrame:
     """Load every landed file into a fresh day table (twice: the rerun adds nothing)."""
     location = location or scratch_location(spark, "day-table")
-    files = read_table(spark, root, "pws_files")
+    files = pws.with_few_bodies_a_file(read_table(spark, root, "pws_files"))
     load_day_files_into(spark, files, location)
     load_day_files_into(spark, files, location)
     cols = [n for _, n, _ in DAY_FILE_FIELDS]

@@ -39,8 +39,9 @@ def revise_tables(spark: SparkSession, files: DataFrame, warehouse: str) -> Data
 def apply_observation_revisions(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
     """Store the landed files, where first copies win, then take over what the provider revised later."""
     warehouse = warehouse or scratch_location(spark, "warehouse")
-    store_files(spark, landed_files(spark, root), warehouse)
-    return revise_tables(spark, landed_files(spark, root), warehouse)
+    files = landed_files(spark, root)
+    store_files(spark, files, warehouse)
+    return revise_tables(spark, files, warehouse)
 
 
 def station_airport_bias(spark: SparkSession, root: str) -> DataFrame:

@@ -3,6 +3,7 @@
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from stratus.plans import analytics, marine, sales, weather
 from stratus.sources.tables import read_table
@@ -28,6 +29,21 @@ def test_station_scans_prune_columns(spark, root):
     assert "ReadSchema: struct<file_path:string>" in text
 
 
+def test_each_body_is_parsed_once(spark, root):
+    plan = weather.dedup_raw_observations(spark, root)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("from_json(") == 1
+
+
+def test_many_bodies_are_read_from_small_files(spark, tmp_path):
+    """The file ids, of which some repeat or are null, are made up for the test."""
+    rows = spark.range(300).selectExpr("nullif(id % 290, 7) AS file_id", "concat('text ', id) AS body")
+    rows.coalesce(1).write.parquet(str(tmp_path / "pws_files.parquet"))
+    files = weather.landed_files(spark, str(tmp_path))
+    sizes = [r["count"] for r in files.groupBy(F.input_file_name()).count().collect()]
+    assert sum(sizes) == 300 and max(sizes) <= 32
+    assert files.exceptAll(rows).isEmpty()
+
+
 @pytest.mark.parametrize("query", [weather.rollup_hourly, weather.period_summary, marine.parse_buoy_text,
                                    marine.marine_airport_summary, analytics.stuck_sensor_runs,
                                    analytics.forecast_buoy_air_temp, sales.append_sales_orders])
