@@ -3,6 +3,7 @@
 import os
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from stratus.plans import analytics, marine, sales, weather
@@ -44,6 +45,22 @@ def test_many_bodies_are_read_from_small_files(spark, tmp_path):
     assert files.exceptAll(rows).isEmpty()
 
 
+def test_bodies_are_read_in_short_batches(spark, tmp_path, monkeypatch):
+    """With Spark's 4,096 rows a batch of long bodies takes gigabytes.  The rows are made up for the test."""
+    spark.range(300).selectExpr("id AS file_id", "concat('text ', id) AS body").write.parquet(str(tmp_path / "pws_files.parquet"))
+    key, write, used = "spark.sql.parquet.columnarReaderBatchSize", DataFrameWriter.parquet, []
+    before = spark.conf.get(key)
+
+    def noted(writer, path, *args, **options):
+        used.append(int(spark.conf.get(key)))
+        write(writer, path, *args, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", noted)
+    weather.landed_files(spark, str(tmp_path))
+    assert used and max(used) <= 32
+    assert spark.conf.get(key) == before
+
+
 @pytest.mark.parametrize("query", [weather.rollup_hourly, weather.period_summary, marine.parse_buoy_text,
                                    marine.marine_airport_summary, analytics.stuck_sensor_runs,
                                    analytics.forecast_buoy_air_temp, sales.append_sales_orders])
