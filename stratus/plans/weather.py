@@ -197,8 +197,9 @@ def insert_new_observations(spark: SparkSession, root: str, cutoff: str = LANDIN
 def store_files(spark: SparkSession, files: DataFrame, warehouse: str) -> None:
     """Add the observations of landed files to a warehouse's raw table and recompute the rollups of their days."""
     at, batch = refresh.table_locations(warehouse), cut_lineage(pws.raw_observations(files))
-    refresh.insert_raw(spark, batch, at["raw"])
-    refresh.refresh_rollups(spark, batch.select(F.to_date("local_time").alias("day")), at)
+    touched = batch.select(F.to_date("local_time").alias("day"))
+    refresh.insert_by_date(spark, batch, at["raw"], RAW_KEY, refresh.days_in(touched, "day"))
+    refresh.refresh_rollups(spark, touched, at)
 
 
 def upsert_hourly_rollup(spark: SparkSession, root: str, cutoff: str = LANDING_CUTOFF) -> DataFrame:

@@ -71,3 +71,13 @@ def test_appended_sales_join_the_stored_ones(spark, root, tmp_path):
     assert sorted(r.order_id for r in got.collect()) == [8, 9, 10, 11]
     assert sorted(r.order_id for r in spark.read.parquet(location).collect()) == [7, 7, 7, 8, 9, 10, 11]
     assert files < {f.name for f in (tmp_path / "sales").glob("part*")}
+
+
+def test_storing_files_copies_their_rows_once(spark, root, tmp_path, monkeypatch):
+    """The rows are at a checkpoint already; only those that are new are kept once more."""
+    cut, copied = refresh.cut_lineage, []
+    monkeypatch.setattr(refresh, "cut_lineage", lambda df: copied.append(df) or cut(df))
+    monkeypatch.setattr(refresh, "refresh_rollups", lambda *args: None)
+    weather.store_files(spark, weather.landed_files(spark, root), str(tmp_path))
+    assert len(copied) == 1
+    assert refresh.read_raw(spark, refresh.table_locations(str(tmp_path))["raw"]).count() == copied[0].count()
