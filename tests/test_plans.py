@@ -61,6 +61,11 @@ def test_bodies_are_read_in_short_batches(spark, tmp_path, monkeypatch):
     assert spark.conf.get(key) == before
 
 
+def test_daily_comparison_parses_each_body_once(spark, root):
+    plan = weather.daily_from_hourly_rollup(spark, root)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("from_json(") <= 1
+
+
 @pytest.mark.parametrize("query", [weather.rollup_hourly, weather.period_summary, marine.parse_buoy_text,
                                    marine.marine_airport_summary, analytics.stuck_sensor_runs,
                                    analytics.forecast_buoy_air_temp, sales.append_sales_orders])
