@@ -2,12 +2,15 @@
 
 import datetime as dt
 import os
+import re
 
 import pytest
 from pyspark.sql import functions as F
 
 from stratus.plans import maintenance, refresh, sales, weather
 from stratus.schemas import DAILY_COLUMNS, HOURLY_COLUMNS, RAW_COLUMNS
+from stratus.session import executor_count
+from stratus.sources import pws
 
 NOON, DAY = dt.datetime(2024, 5, 1, 12), dt.date(2024, 5, 1)
 
@@ -81,3 +84,12 @@ def test_storing_files_copies_their_rows_once(spark, root, tmp_path, monkeypatch
     weather.store_files(spark, weather.landed_files(spark, root), str(tmp_path))
     assert len(copied) == 1
     assert refresh.read_raw(spark, refresh.table_locations(str(tmp_path))["raw"]).count() == copied[0].count()
+
+
+def test_many_bodies_are_stored_anew_by_one_task_an_executor(spark):
+    """A row group's bodies can fill much of an executor's memory, so its tasks mustn't read several at once."""
+    files = spark.range(0, 300, 1, 12).select(F.col("id").alias("file_id"), F.concat(F.lit("body "), "id").alias("body"))
+    stored = pws.with_few_bodies_a_file(files)
+    tasks = {re.search(r"part-(\d+)-", path)[1] for path in stored.inputFiles()}
+    assert len(tasks) <= executor_count(spark) < 12
+    assert sorted(map(tuple, stored.collect())) == [(i, f"body {i}") for i in range(300)]
