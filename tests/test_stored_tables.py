@@ -93,3 +93,10 @@ def test_many_bodies_are_stored_anew_by_one_task_an_executor(spark):
     tasks = {re.search(r"part-(\d+)-", path)[1] for path in stored.inputFiles()}
     assert len(tasks) <= executor_count(spark) < 12
     assert sorted(map(tuple, stored.collect())) == [(i, f"body {i}") for i in range(300)]
+
+
+def test_storing_many_bodies_reads_them_twice_at_most(spark):
+    """Each pass decompresses all bodies, whichever of them it keeps, and has files of its own."""
+    files = spark.range(300).select(F.col("id").alias("file_id"), F.concat(F.lit("body "), "id").alias("body"))
+    passes = {re.search(r"part-\d+-(.{36})", path)[1] for path in pws.with_few_bodies_a_file(files).inputFiles()}
+    assert len(passes) <= 2
