@@ -13,7 +13,6 @@ from __future__ import annotations
 import json
 import os
 from collections.abc import Iterator
-from functools import lru_cache
 from pathlib import Path
 
 import numpy as np
@@ -28,7 +27,7 @@ from stratus.sources.tables import read_table
 
 CAPACITY = 2048
 END = b"\0\0\0\0"
-WORDS_KEPT = 700_000  # words whose ids a task remembers at once; a longer list starts anew
+WORDS_KEPT = 150_000  # words whose ids a task remembers at once; a longer list starts anew
 CHARS_PER_GROUP = 12_000_000
 STEPS = 30_000  # of the search in a group, before the best packing so far is taken
 
@@ -252,12 +251,6 @@ class Encoder:
         return [b"".join(map(self.words.__getitem__, words)) for words in split]
 
 
-@lru_cache(maxsize=1)
-def encoder(vocabulary: str) -> Encoder:
-    """The encoder of this Python process, which later tasks use again with the words it knows."""
-    return Encoder(vocabulary)
-
-
 def pieces(docs: DataFrame, vocabulary: str, capacity: int = CAPACITY, id_col: str = "doc_id",
            text_col: str = "text") -> DataFrame:
     """doc_id, piece, start, length and ids (binary) of every piece of at most ``capacity`` ids.
@@ -265,7 +258,7 @@ def pieces(docs: DataFrame, vocabulary: str, capacity: int = CAPACITY, id_col: s
     A null or empty text has one piece that holds id 0 alone.
     """
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encode = encoder(vocabulary)
+        encode = Encoder(vocabulary)  # goes with the task, so that its words don't take memory from later jobs
         for batch in batches:
             for at in range(0, len(batch), 500):
                 part = batch.iloc[at:at + 500]

@@ -77,3 +77,16 @@ def test_words_have_the_ids_of_the_tokenizer(texts):
 def test_no_documents(spark):
     assert "TOKENIZER_DIR" in os.environ
     assert pack(spark.createDataFrame([], "doc_id long, text string"), read_vocabulary()).count() == 0
+
+
+def test_no_encoder_outlives_its_task(spark):
+    """Python processes serve many jobs, which would have less memory for as long as an encoder stays."""
+    def count(batches):
+        import gc
+        for batch in batches:
+            kinds = [type(o).__name__ for o in gc.get_objects()]
+            yield batch.assign(id=kinds.count("WordPieces"))
+
+    docs = spark.range(0, 400, 1, 8).selectExpr("id AS doc_id", "concat('text ', id) AS text")
+    assert pack(docs, read_vocabulary()).count() == 400
+    assert {r.id for r in spark.range(0, 64, 1, 8).mapInPandas(count, "id long").collect()} == {0}
